@@ -13,7 +13,7 @@ from pagestream import schemas
 from pagestream.functions import json_event, times
 
 _DATA_LINE = r"^data:[ \t]"
-_BLANK_LINE = r"^[ \t]*$"
+_BLANK_LINE = r"^[ \t]*\z"
 
 
 def _decode_text(df: DataFrame, text: Column, is_text: Column, keep: list[str]) -> DataFrame:
@@ -135,7 +135,7 @@ def capture_line_summary(lines: DataFrame) -> DataFrame:
 
 
 def _typed_buffer(rows: DataFrame) -> DataFrame:
-    user_id_ok = F.col("user_id").rlike(r"^[0-9]+$")
+    user_id_ok = F.col("user_id").rlike(r"^[0-9]+\z")
     typed = rows.select(
         "*",
         times.parse_buffer_time(F.col("time")).alias("_dt"),
