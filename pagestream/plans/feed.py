@@ -5,7 +5,10 @@ Each job takes ``(spark, data_dir)``: the folder holding the input tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagestream import schemas, session
 from pagestream.operators import events as ev
@@ -18,6 +21,20 @@ def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.feed_events(tables.feed_messages(spark, data_dir))
 
 
+def stored_feed_events(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Decode the topic once into a ``page_creates`` table under the work root.
+
+    Jobs that read the events in several branches use this table instead of
+    decoding the JSON once per branch; it also cuts the lineage, so a lost
+    executor recomputes from the table, not from the raw messages.  The
+    table is partitioned by event date, which time-range filters prune.
+    """
+    path = os.path.join(session.new_work_dir(spark, name), "page_creates")
+    events = feed_events(spark, data_dir).withColumn("event_date", F.to_date("dt"))
+    events.write.partitionBy("event_date").parquet(path)
+    return spark.read.parquet(path)
+
+
 def decode_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed flat row per accepted topic message; redeliveries kept."""
     return feed_events(spark, data_dir).select(*schemas.FEED_EVENT_COLUMNS)

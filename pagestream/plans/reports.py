@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pagestream import session
 from pagestream.operators import events as ev
 from pagestream.operators import keyed, lookups, reports
-from pagestream.plans.feed import feed_events
+from pagestream.operators import requests as lookup_requests
+from pagestream.plans.feed import feed_events, stored_feed_events
 from pagestream.sources import tables
 
 AS_OF = "2024-03-08 12:00:00"
@@ -112,8 +113,9 @@ def hourly_report_refresh(
     spark: SparkSession, data_dir: str, first_as_of: str = FIRST_REFRESH, last_as_of: str = LAST_REFRESH
 ) -> DataFrame:
     session.prepare(spark)
+    events = stored_feed_events(spark, data_dir, "hourly_report_refresh")
     path = os.path.join(session.new_work_dir(spark, "hourly_report_refresh"), "snapshots")
-    stored = refresh_reports(spark, feed_events(spark, data_dir), path, first_as_of, last_as_of)
+    stored = refresh_reports(spark, events, path, first_as_of, last_as_of)
     lo = reports.times.utc_hour_literal(first_as_of)
     hi = reports.times.utc_hour_literal(last_as_of)
     return stored.filter((F.col("as_of") >= lo) & (F.col("as_of") <= hi)).select("as_of", "rid", "response")
@@ -174,3 +176,89 @@ def buffer_top_users(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     session.prepare(spark)
     rows = ev.buffer_events(tables.buffer_rows(spark, data_dir))
     return reports.top_users(rows, as_of, order=BUFFER_ORDER)
+
+
+# ----------------------------------------------------------------------------
+# Exported results and logged client requests
+# ----------------------------------------------------------------------------
+
+
+def lookup_bodies(
+    events: DataFrame,
+    user_id: int = LOOKUP_USER_ID,
+    domain: str = LOOKUP_DOMAIN,
+    page_id: int = LOOKUP_PAGE_ID,
+    start: str = ACTIVITY_START,
+    end: str = ACTIVITY_END,
+) -> DataFrame:
+    """The five lookups as ``{"rows": [...]}`` JSON documents, one row each.
+
+    A document holds a whole result, so each is assembled by one task; the
+    results are lookups (one user, domain or page, or one time range).
+    """
+
+    def body(n: int, rows: F.Column) -> F.Column:
+        return F.lit(n).cast("int").alias("query_number"), F.to_json(F.struct(rows.alias("rows"))).alias("body")
+
+    q1 = lookups.domains(events).agg(F.collect_list("domain").alias("_r")).select(*body(1, F.col("_r")))
+    q2 = lookups.pages_by_user(events, user_id).agg(F.array_sort(F.collect_list("uri")).alias("_r")).select(
+        *body(2, F.col("_r"))
+    )
+    q3 = lookups.domain_page_count(events, domain).select(*body(3, F.array("page_count")))
+    q4 = lookups.page_by_id(events, page_id).agg(F.array_sort(F.collect_list("uri")).alias("_r")).select(
+        *body(4, F.col("_r"))
+    )
+    q5 = (
+        lookups.user_activity(keyed.user_dates(events), start, end)
+        .agg(F.collect_list(F.struct("user_id", "user_name", F.col("page_count").alias("count"))).alias("_r"))
+        .select(*body(5, F.col("_r")))
+    )
+    return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5)
+
+
+def write_json_documents(bodies: DataFrame, path: str) -> None:
+    """Write each body as its own JSON document, one folder per query."""
+    bodies.repartition("query_number").write.mode("overwrite").partitionBy("query_number").text(path)
+
+
+def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    events = stored_feed_events(spark, data_dir, "export_results_json")
+    path = os.path.join(session.new_work_dir(spark, "export_results_json"), "documents")
+    write_json_documents(lookup_bodies(events), path)
+    stored = spark.read.schema("value STRING, query_number INT").text(path)
+    return stored.select("query_number", F.col("value").alias("body"))
+
+
+def _refresh_range(messages: DataFrame) -> tuple[str | None, str | None]:
+    """First and last whole hour a live refresh would have run at."""
+    row = messages.agg(
+        reports.times.as_text(F.date_trunc("hour", F.min("timestamp")) + reports.times.hours(1)).alias("lo"),
+        reports.times.as_text(F.date_trunc("hour", F.max("timestamp"))).alias("hi"),
+    ).first()
+    return row["lo"], row["hi"]
+
+
+def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged request over the data stored by its send time."""
+    session.prepare(spark)
+    events = stored_feed_events(spark, data_dir, "answer_lookup_requests")
+    messages = tables.feed_messages(spark, data_dir)
+    requests = tables.lookup_requests(spark, data_dir)
+    first, last = _refresh_range(messages)
+    snapshots = spark.createDataFrame([], "as_of TIMESTAMP, rid INT, response STRING")
+    if first is not None and last is not None and first <= last:
+        parsed = lookup_requests.parse_requests(requests).filter(F.col("query_number") == 6)
+        lo, hi = reports.times.utc_hour_literal(first), reports.times.utc_hour_literal(last)
+        hour = F.date_trunc("hour", "sent_at")
+        wanted = parsed.select(F.when(hour >= lo, F.least(hour, hi)).alias("as_of")).agg(
+            reports.times.as_text(F.min("as_of")).alias("lo"), reports.times.as_text(F.max("as_of")).alias("hi")
+        ).first()
+        if wanted["lo"] is not None:
+            snapshots = reports.report_snapshots(spark, events, wanted["lo"], wanted["hi"], arrival_cutoff=True)
+    return lookup_requests.answer_requests(requests, events, snapshots, first or "1970-01-01 00:00:00", last or "1970-01-01 00:00:00")
+
+
+def invalid_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return lookup_requests.invalid_requests(tables.lookup_requests(spark, data_dir))
