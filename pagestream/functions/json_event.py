@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from pagestream.functions import times
 
-# Top-level fields of an event that are read; all others are skipped by the
-# parser.  A malformed document (cut off, not an object) sets ``_corrupt``.
+# The fields of an event that are read; all others are skipped by the parser.
+# Integers and the bot flag are typed, so a value of another JSON type marks
+# the record corrupt; text fields are variants, so their JSON type can be
+# checked (a plain string field would accept a number as its text).
 EVENT_JSON_SCHEMA = (
-    "meta VARIANT, page_id VARIANT, page_title VARIANT, performer VARIANT, _corrupt STRING"
+    "meta STRUCT<domain: VARIANT, dt: VARIANT, uri: VARIANT>, page_id BIGINT, page_title VARIANT, "
+    "performer STRUCT<user_text: VARIANT, user_id: BIGINT, user_is_bot: BOOLEAN>, _corrupt STRING"
 )
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
@@ -28,51 +31,38 @@ REJECT_BAD_FIELD = "bad_field"
 
 
 def parse_event(text: Column) -> Column:
-    """Struct of variant fields plus the ``_corrupt`` marker."""
+    """Struct of the event fields plus the ``_corrupt`` marker."""
     return F.from_json(text, EVENT_JSON_SCHEMA, _JSON_OPTIONS)
 
 
-def _leaf(container: Column, path: str) -> Column:
-    return F.variant_get(container, path, "variant")
-
-
 def json_string(v: Column) -> Column:
-    """The value if ``v`` is a JSON string, else null."""
+    """The value if the variant ``v`` is a JSON string, else null."""
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def json_integer(v: Column) -> Column:
-    """The value if ``v`` is a JSON integer within 64 bits, else null."""
+    """The value if the variant ``v`` is a JSON integer within 64 bits, else null."""
     return F.when(F.schema_of_variant(v).isin(*_INTEGER_TYPES), F.variant_get(v, "$", "bigint"))
 
 
-def json_boolean(v: Column) -> Column:
-    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.variant_get(v, "$", "boolean"))
-
-
 def event_fields(parsed: Column) -> dict[str, Column]:
     """Typed event columns from :func:`parse_event` output.
 
     A column is null when the field is missing or of the wrong JSON type.
-    ``user_id_ok`` tells whether an optional user id is absent, null, or an
-    integer; anonymous users get id 0.
+    An absent or null user id (anonymous users) becomes 0.
     """
     meta = parsed["meta"]
     performer = parsed["performer"]
-    dt_text = json_string(_leaf(meta, "$.dt"))
-    dt = times.parse_iso_utc(dt_text)
-    raw_user_id = _leaf(performer, "$.user_id")
-    user_id_absent = raw_user_id.isNull() | (F.schema_of_variant(raw_user_id) == "VOID")
-    user_id_value = json_integer(raw_user_id)
+    dt = times.parse_iso_utc(json_string(meta["dt"]))
     return {
         "dt": dt,
-        "domain": json_string(_leaf(meta, "$.domain")),
-        "page_id": json_integer(parsed["page_id"]),
+        "domain": json_string(meta["domain"]),
+        "page_id": parsed["page_id"],
         "page_title": json_string(parsed["page_title"]),
-        "uri": json_string(_leaf(meta, "$.uri")),
-        "user_name": json_string(_leaf(performer, "$.user_text")),
-        "user_id": F.when(user_id_absent, F.lit(0).cast("bigint")).otherwise(user_id_value),
-        "is_bot": json_boolean(_leaf(performer, "$.user_is_bot")),
+        "uri": json_string(meta["uri"]),
+        "user_name": json_string(performer["user_text"]),
+        "user_id": F.coalesce(performer["user_id"], F.lit(0).cast("bigint")),
+        "is_bot": performer["user_is_bot"],
     }
 
 
@@ -84,16 +74,26 @@ def looks_like_object(text: Column) -> Column:
     return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
 
 
+def _is_one_object(text: Column) -> Column:
+    """Strict check, run only on records the typed parse marked corrupt."""
+    doc = F.try_parse_json(text)
+    return doc.isNotNull() & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
+
+
 def reject_reason(is_text: Column, parsed: Column, text: Column, fields: dict[str, Column]) -> Column:
-    """``not_text``, ``not_json``, ``bad_field`` or null for an accepted event."""
+    """``not_text``, ``not_json``, ``bad_field`` or null for an accepted event.
+
+    A record the typed parse marks corrupt is either not one JSON object
+    (``not_json``) or an object with a field of the wrong type
+    (``bad_field``); a second, strict parse tells them apart.
+    """
     all_present = F.lit(True)
     for name in REQUIRED_FIELDS:
         all_present = all_present & fields[name].isNotNull()
+    corrupt = parsed["_corrupt"].isNotNull()
     return (
         F.when(~F.coalesce(is_text, F.lit(False)), F.lit(REJECT_NOT_TEXT))
-        .when(
-            parsed.isNull() | parsed["_corrupt"].isNotNull() | ~looks_like_object(text),
-            F.lit(REJECT_NOT_JSON),
-        )
-        .when(~all_present, F.lit(REJECT_BAD_FIELD))
+        .when(parsed.isNull() | ~looks_like_object(text), F.lit(REJECT_NOT_JSON))
+        .when(corrupt & ~_is_one_object(text), F.lit(REJECT_NOT_JSON))
+        .when(corrupt | ~all_present, F.lit(REJECT_BAD_FIELD))
     )

@@ -21,9 +21,23 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than there are cores.
+
+    Parquet splits follow row groups, so a small table written as a few
+    large row groups is scanned by a few tasks.  Decoding JSON is CPU-bound,
+    so such an input is redistributed round-robin over the cores first.  A
+    large input already has many splits and is left as it is: no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event topic as a consumer reads it."""
-    return _read(spark, data_dir, "feed_messages", schemas.FEED_MESSAGE)
+    return spread(_read(spark, data_dir, "feed_messages", schemas.FEED_MESSAGE))
 
 
 def feed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
