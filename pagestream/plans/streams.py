@@ -19,8 +19,7 @@ from pagestream.streaming.batches import child
 
 
 def _run(spark: SparkSession, stream: DataFrame, handler, root: str, **trigger) -> None:
-    decoded = ingest.decoded_stream(stream)
-    query = ingest.start_batches(decoded, handler, child(root, "checkpoint"), **trigger)
+    query = ingest.start_batches(stream, handler, child(root, "checkpoint"), **trigger)
     ingest.run_until_caught_up(query)
 
 
@@ -97,12 +96,8 @@ def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_capture_publish(spark: SparkSession, lines: DataFrame, topic, root: str, **trigger) -> None:
-    handler = publish.PublishBatch(topic, root)
-    writer = lines.writeStream.foreachBatch(handler).option("checkpointLocation", child(root, "checkpoint"))
-    query = writer.trigger(availableNow=True).start() if not trigger else ingest.start_batches(
-        lines, handler, child(root, "checkpoint"), **trigger
-    )
-    ingest.run_until_caught_up(query)
+    """Publish a stream of capture lines to ``topic`` (a file or Kafka topic)."""
+    _run(spark, lines, publish.PublishBatch(topic, root), root, **trigger)
 
 
 def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

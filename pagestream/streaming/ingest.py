@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagestream.operators import events as ev
 from pagestream.operators import keyed
+from pagestream.sources.tables import spread
 from pagestream.streaming.batches import child, read_table, write_batch
 
 PAGE_CREATES_SCHEMA = (
@@ -40,8 +41,8 @@ class IngestBatch:
         self.page_creates = child(root, "page_creates")
         self.quarantine = child(root, "quarantine")
 
-    def __call__(self, decoded: DataFrame, batch_id: int) -> None:
-        decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        decoded = decode_batch(messages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(stored_events(decoded), self.page_creates, batch_id, ("event_date",))
             write_batch(ev.rejected(decoded), self.quarantine, batch_id)
@@ -85,8 +86,8 @@ class FanOutBatch:
     def __init__(self, root: str):
         self.root = root
 
-    def __call__(self, decoded: DataFrame, batch_id: int) -> None:
-        decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        decoded = decode_batch(messages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = ev.accepted(decoded)
             deltas = {
@@ -129,21 +130,26 @@ def keyed_table_sizes(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Every message of a topic stream with its decoded fields and reason."""
-    return ev.decode_messages(messages)
+def decode_batch(messages: DataFrame) -> DataFrame:
+    """Decode one micro-batch of topic messages (all of them, with reasons).
+
+    Decoding runs inside the batch so that a batch read by few tasks can be
+    spread over the cores first; it is persisted by the handlers because
+    each writes several outputs from it.
+    """
+    return ev.decode_messages(spread(messages))
 
 
 def start_batches(
-    decoded: DataFrame,
+    stream: DataFrame,
     handler,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
 ):
-    """Start a checkpointed ``foreachBatch`` query over a decoded stream."""
-    writer = decoded.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Start a checkpointed ``foreachBatch`` query over a stream."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if processing_time:

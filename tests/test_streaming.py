@@ -92,10 +92,10 @@ def test_ingest_resumes_without_loss_or_repeat(spark, small_dir, landed, tmp_pat
 def test_ingest_replayed_batch_writes_once(spark, small_dir, tmp_path):
     session.prepare(spark)
     root = str(tmp_path / "replay")
-    decoded = ev.decode_messages(tables.feed_messages(spark, small_dir))
+    messages = tables.feed_messages(spark, small_dir)
     handler = ingest.IngestBatch(root)
-    handler(decoded, 7)
-    handler(decoded, 7)
+    handler(messages, 7)
+    handler(messages, 7)
     assert ingest.page_creates(spark, root).count() == feed.decode_feed_messages(spark, small_dir).count()
 
 
@@ -105,8 +105,7 @@ def test_fan_out_resumes_and_replays(spark, small_dir, landed, tmp_path):
     expected = _bag(_duck(small_dir, "fan_out_keyed_tables"))
     assert _bag(ingest.keyed_table_sizes(spark, resumed).collect()) == expected
     assert _bag(ingest.keyed_table_sizes(spark, straight).collect()) == expected
-    decoded = ev.decode_messages(tables.feed_messages(spark, small_dir))
-    ingest.FanOutBatch(resumed)(decoded, 0)
+    ingest.FanOutBatch(resumed)(tables.feed_messages(spark, small_dir), 0)
     assert _bag(ingest.keyed_table_sizes(spark, resumed).collect()) == expected
     dates = ingest.keyed_table(spark, resumed, "user_dates").select("user_id", "dt", "uri", "user_name")
     batch = keyed.user_dates(feed.feed_events(spark, small_dir)).select("user_id", "dt", "uri", "user_name")
