@@ -137,9 +137,21 @@ def top_domains(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_users_all_time(events: DataFrame, k: int = 20, order: tuple[str, ...] = ("dt", "partition", "offset")) -> DataFrame:
+    """The ``k`` most active user names with the id of their first row.
+
+    Ranking needs counts only (a hash aggregation over all rows); the first
+    row is then found among the winners' rows, selected by a broadcast semi
+    join with at most ``k`` names.
+    """
+    counts = events.groupBy("user_name").agg(_n().alias("amount"))
+    top = _ranked(counts, "amount", "user_name", k)
     first = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.col("user_id").alias("uid"))
-    counts = events.groupBy("user_name").agg(_n().alias("amount"), F.min(first).alias("_first"))
-    return _ranked(counts, "amount", "user_name", k).select(
+    firsts = (
+        events.join(F.broadcast(top.select("user_name")), "user_name", "left_semi")
+        .groupBy("user_name")
+        .agg(F.min(first).alias("_first"))
+    )
+    return top.join(F.broadcast(firsts), "user_name").select(
         "rank", "user_name", F.col("_first")["uid"].alias("user_id"), "amount"
     )
 

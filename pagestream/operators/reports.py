@@ -208,66 +208,53 @@ def bot_counts_for_range(
     )
 
 
-def top_users_for_range(
+def rank_users_for_range(
     events: DataFrame,
     first: Column | None = None,
     last: Column | None = None,
     k: int = TOP_K,
     arrival_cutoff: bool = False,
-    order: tuple[str, ...] = FEED_ORDER,
 ) -> DataFrame:
-    """(as_of, rank, user_name, user_id, amount) for every refresh in the range.
+    """(as_of, rank, user_name, amount) for every refresh in the range.
 
-    Counts are combined per hour first, fanned out to refresh hours, then
-    ranked with ``row_number`` per refresh; the ``rank <= k`` filter lets
-    Spark cut each partition to its top ``k`` before the shuffle.
+    Counts are combined per hour (a hash aggregation), fanned out to the
+    refresh hours and ranked with ``row_number`` per refresh; the
+    ``rank <= k`` filter lets Spark cut each partition to its top ``k``
+    before the shuffle.
     """
-    first_row = _order_struct(order, {"uid": F.col("user_id")})
     hourly = (
         _span_rows(events, first, last)
         .groupBy("hour_start", "user_name", _visible_from(arrival_cutoff).alias("_visible_from"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(first_row).alias("_first"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     per_refresh = (
-        _fan_out(hourly, first, last)
-        .groupBy("as_of", "user_name")
-        .agg(F.sum("_n").alias("amount"), F.min("_first").alias("_first"))
+        _fan_out(hourly, first, last).groupBy("as_of", "user_name").agg(F.sum("_n").alias("amount"))
     )
     rank = F.row_number().over(
         Window.partitionBy("as_of").orderBy(F.desc("amount"), F.asc("user_name"))
     )
     return (
-        per_refresh.withColumn("rank", rank)
+        per_refresh.withColumn("rank", rank.cast("int"))
         .filter(F.col("rank") <= k)
-        .select(
-            "as_of",
-            F.col("rank").cast("int").alias("rank"),
-            "user_name",
-            F.col("_first")["uid"].alias("user_id"),
-            "amount",
-        )
+        .select("as_of", "rank", "user_name", "amount")
     )
 
 
-def _maybe_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
-    """Broadcast only when the row count is bounded by the parameters."""
-    return F.broadcast(df) if row_bound <= BROADCAST_ROW_LIMIT else df
-
-
-def top_user_titles_for_range(
+def _winner_rows(
     events: DataFrame,
     ranked: DataFrame,
     first: Column | None,
     last: Column | None,
     n_refreshes: int | None,
-    arrival_cutoff: bool = False,
-    order: tuple[str, ...] = FEED_ORDER,
+    arrival_cutoff: bool,
+    row: Column,
 ) -> DataFrame:
-    """Titles of the ranked users of every refresh, in ``order``.
+    """The ranked users' own rows of every window, tagged with its refresh.
 
     The ranked list is expanded to the six hours of each window and joined
     to the events on (hour, user name); with a known number of refreshes its
-    size is at most ``k * 6 * n_refreshes`` rows, which decides a broadcast.
+    size is at most ``k * 6 * n_refreshes`` rows, which decides a broadcast
+    (otherwise adaptive execution picks the join at run time).
     """
     lag = F.explode(F.sequence(F.lit(2), F.lit(WINDOW_HOURS + 1))).alias("_lag")
     wanted = ranked.select("as_of", "user_name", lag).select(
@@ -276,16 +263,66 @@ def top_user_titles_for_range(
     if n_refreshes is not None:
         wanted = _maybe_broadcast(wanted, TOP_K * WINDOW_HOURS * n_refreshes)
     rows = _span_rows(events, first, last).select(
-        "hour_start",
-        "user_name",
-        _visible_from(arrival_cutoff).alias("_visible_from"),
-        _order_struct(order, {"title": F.col("page_title")}).alias("_row"),
+        "hour_start", "user_name", _visible_from(arrival_cutoff).alias("_visible_from"), row.alias("_row")
     )
-    joined = rows.join(wanted, ["hour_start", "user_name"]).filter(
+    return rows.join(wanted, ["hour_start", "user_name"]).filter(
         F.col("_visible_from").isNull() | (F.col("as_of") >= F.col("_visible_from"))
     )
-    return joined.groupBy("as_of", "user_name").agg(
-        F.transform(F.array_sort(F.collect_list("_row")), lambda r: r["title"]).alias("titles")
+
+
+def top_users_for_range(
+    events: DataFrame,
+    first: Column | None = None,
+    last: Column | None = None,
+    k: int = TOP_K,
+    arrival_cutoff: bool = False,
+    order: tuple[str, ...] = FEED_ORDER,
+    n_refreshes: int | None = None,
+) -> DataFrame:
+    """(as_of, rank, user_name, user_id, amount) for every refresh in the range.
+
+    ``user_id`` is that of the user's first row in the window; it is looked
+    up for the winners only, so the full pass over the events stays a hash
+    aggregation of counts.
+    """
+    ranked = rank_users_for_range(events, first, last, k, arrival_cutoff)
+    first_row = _order_struct(order, {"uid": F.col("user_id")})
+    firsts = (
+        _winner_rows(events, ranked, first, last, n_refreshes, arrival_cutoff, first_row)
+        .groupBy("as_of", "user_name")
+        .agg(F.min("_row").alias("_first"))
+    )
+    return ranked.join(firsts, ["as_of", "user_name"]).select(
+        "as_of", "rank", "user_name", F.col("_first")["uid"].alias("user_id"), "amount"
+    )
+
+
+def _maybe_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
+    """Broadcast only when the row count is bounded by the parameters."""
+    return F.broadcast(df) if row_bound <= BROADCAST_ROW_LIMIT else df
+
+
+def top_user_titles_for_range(
+    events: DataFrame,
+    ranked: DataFrame,
+    first: Column | None,
+    last: Column | None,
+    n_refreshes: int | None,
+    arrival_cutoff: bool = False,
+    order: tuple[str, ...] = FEED_ORDER,
+) -> DataFrame:
+    """(as_of, user_name, user_id, titles) of the ranked users of every refresh.
+
+    Titles follow ``order``; ``user_id`` is that of the first of them.
+    """
+    row = _order_struct(order, {"title": F.col("page_title"), "uid": F.col("user_id")})
+    rows = _winner_rows(events, ranked, first, last, n_refreshes, arrival_cutoff, row)
+    listed = rows.groupBy("as_of", "user_name").agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
+    return listed.select(
+        "as_of",
+        "user_name",
+        F.col("_rows")[0]["uid"].alias("user_id"),
+        F.transform("_rows", lambda r: r["title"]).alias("titles"),
     )
 
 
@@ -355,7 +392,7 @@ def bot_report_json(hours: DataFrame, bots: DataFrame) -> DataFrame:
 
 def top_users_report_json(hours: DataFrame, ranked: DataFrame, titles: DataFrame) -> DataFrame:
     """rid 3: the ranked users with ids, amounts and titles, in rank order."""
-    full = ranked.join(titles, ["as_of", "user_name"], "left")
+    full = ranked.join(titles, ["as_of", "user_name"])
     stat = F.when(
         F.col("user_name").isNotNull(),
         F.struct("rank", "user_name", "user_id", "amount", F.coalesce("titles", F.array().cast("array<string>")).alias("titles")),
@@ -399,7 +436,7 @@ def report_snapshots(
     n_refreshes = _hours_between(first_as_of, last_as_of) + 1
     counts = hourly_counts_for_range(events, first, last, arrival_cutoff)
     bots = bot_counts_for_range(events, first, last, arrival_cutoff)
-    ranked = top_users_for_range(events, first, last, k, arrival_cutoff)
+    ranked = rank_users_for_range(events, first, last, k, arrival_cutoff)
     titles = top_user_titles_for_range(events, ranked, first, last, n_refreshes, arrival_cutoff)
     parts = [
         hourly_report_json(hours, counts).withColumn("rid", F.lit(1)),
