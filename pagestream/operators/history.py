@@ -194,20 +194,39 @@ def arrival_lag_by_hour(events: DataFrame) -> DataFrame:
 
 # HyperLogLog++ relative standard deviation: 1% leaves a 5% bound at five sigma.
 DISTINCT_RSD = 0.01
+# Below this estimate a group is counted exactly: with few values a single
+# register collision already exceeds a 5% error, and such groups are cheap.
+EXACT_BELOW = 1000
 # Quantile sketch accuracy: rank error about 1/10000 of the input.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_pages_per_domain(events: DataFrame) -> DataFrame:
-    return events.groupBy("domain").agg(
-        F.approx_count_distinct("uri", DISTINCT_RSD).cast("double").alias("pages_estimate")
+def distinct_estimate(events: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Distinct ``value`` per ``group``: a sketch for large groups, exact for small.
+
+    Every group gets a HyperLogLog++ estimate in one map-side-combined pass.
+    Groups estimated below ``EXACT_BELOW`` are then counted exactly, over
+    their own rows only (a semi join on the small groups), so the answer is
+    within 5% everywhere while a large group never builds a distinct set.
+    """
+    sketched = events.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
+    small = sketched.filter(F.col("_est") < EXACT_BELOW).select(group)
+    exact = (
+        events.join(small, group, "left_semi")
+        .groupBy(group)
+        .agg(F.count_distinct(value).alias("_exact"))
+    )
+    return sketched.join(exact, group, "left").select(
+        group, F.coalesce("_exact", "_est").cast("double").alias(name)
     )
 
 
+def approx_distinct_pages_per_domain(events: DataFrame) -> DataFrame:
+    return distinct_estimate(events, "domain", "uri", "pages_estimate")
+
+
 def approx_distinct_users_per_hour(events: DataFrame) -> DataFrame:
-    return events.groupBy("hour_start").agg(
-        F.approx_count_distinct("user_name", DISTINCT_RSD).cast("double").alias("users_estimate")
-    )
+    return distinct_estimate(events, "hour_start", "user_name", "users_estimate")
 
 
 def approx_heavy_hitter_users(events: DataFrame, share: float = 0.01) -> DataFrame:
