@@ -32,16 +32,13 @@ def write_merged_user_dates(legacy: DataFrame, events: DataFrame, path: str) ->
     """Write the merge of ``events`` into ``legacy`` at ``path`` and read it back.
 
     ``path`` must differ from the legacy table's location: Spark cannot
-    overwrite a table it is reading.  Keys cluster by user id within the
-    files, so lookups by user prune row groups.
+    overwrite a table it is reading.  Rows are sorted by user id inside each
+    file, so lookups by user skip row groups; the files are not partitioned
+    by user, because one id (anonymous users share 0) can hold a large share
+    of all rows and would end up in a single task.
     """
     merged = keyed.merge_user_dates(legacy, events)
-    (
-        merged.repartition("user_id")
-        .sortWithinPartitions("user_id", "dt", "uri")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    merged.sortWithinPartitions("user_id", "dt", "uri").write.mode("overwrite").parquet(path)
     return merged.sparkSession.read.parquet(path)
 
 

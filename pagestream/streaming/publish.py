@@ -70,10 +70,12 @@ class PublishBatch:
         rows = publishable(ev.sse_payloads(lines))
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Lines keep their capture order inside each task.  They are not
+            # gathered per capture: one capture may hold most of the lines, and
+            # keyless messages are spread over the topic's partitions anyway.
             messages = (
                 rows.filter(F.col("_is_object"))
                 .select("capture_id", "line_no", F.col("payload").alias("value"))
-                .repartition("capture_id")
                 .sortWithinPartitions("capture_id", "line_no")
             )
             self.topic.publish(messages, batch_id)
