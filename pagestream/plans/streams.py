@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestream import schemas, session
 from pagestream.sources import tables
-from pagestream.streaming import ingest, publish, sources, windows
+from pagestream.streaming import event_time, ingest, publish, sources, windows
 from pagestream.streaming.batches import child
 
 
@@ -109,3 +109,9 @@ def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     run_capture_publish(spark, lines, topic, root)
     published = spark.read.schema("capture_id STRING, line_no BIGINT, value STRING").parquet(topic.path)
     return published.select("capture_id", "line_no", "value")
+
+
+def stream_event_time_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly creations per domain, closed by the event-time watermark."""
+    root = session.new_work_dir(spark, "stream_event_time_domain_counts")
+    return event_time.run_hourly_counts(spark, _feed_stream(spark, data_dir), root)
