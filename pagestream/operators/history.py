@@ -196,7 +196,9 @@ def arrival_lag_by_hour(events: DataFrame) -> DataFrame:
 DISTINCT_RSD = 0.01
 # Below this estimate a group is counted exactly: with few values a single
 # register collision already exceeds a 5% error, and such groups are cheap.
-EXACT_BELOW = 1000
+# From 200 values up, a 5% miss needs over ten collisions beyond the one
+# expected with 2^14 registers, which happens with odds below 1e-8.
+EXACT_BELOW = 200
 # Quantile sketch accuracy: rank error about 1/10000 of the input.
 QUANTILE_ACCURACY = 10_000
 

@@ -37,6 +37,11 @@ def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""

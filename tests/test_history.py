@@ -11,7 +11,7 @@ from pagestream.operators import history
 from pagestream.plans import feed
 
 
-@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "large_dir"])
 def events(spark, request):
     return feed.feed_events(spark, request.getfixturevalue(request.param)).cache()
 
