@@ -35,7 +35,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", None)
+    if master is None:
+        try:
+            master = spark.sparkContext.master
+        except Exception:
+            master = ""
+    return master.startswith("local")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -48,7 +54,10 @@ def work_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            configured = None
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
@@ -58,7 +67,10 @@ def work_root(spark: SparkSession) -> str:
         )
     scratch = tempfile.mkdtemp(prefix="pagestream-")
     spark.conf.set("spark.checkpoint.dir", scratch)
-    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        spark.sparkContext.setCheckpointDir(scratch)
+    except Exception:
+        pass
     return scratch
 
 

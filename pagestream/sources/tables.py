@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     so such an input is redistributed round-robin over the cores first.  A
     large input already has many splits and is left as it is: no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the input as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

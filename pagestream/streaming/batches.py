@@ -34,13 +34,6 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # Clock readings travel as UTC text with microseconds, never as Python
 # datetimes, which would pick up the machine's zone.
 CLOCK_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
