@@ -6,7 +6,7 @@ the last hour, ``[H-7h, H)``.  Single-hour functions take ``as_of`` as UTC
 text.  The ``*_for_range`` functions compute the same reports for every
 refresh hour of a range in one set-based plan: each hourly aggregate is
 fanned out to the six refresh hours whose window holds it, instead of
-looping over hours on the driver.
+looping over hours on the Spark driver.
 
 With ``arrival_cutoff`` a refresh at ``H`` only sees events whose message
 arrived before ``H`` -- what a live consumer had read when the hour changed.

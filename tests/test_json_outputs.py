@@ -67,7 +67,7 @@ def test_export_results_json(spark, medium_dir, medium_events):
             assert got[n]["rows"] == expected, n
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "odd_dir"])
 def test_answer_lookup_requests(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     events = _events(spark, data_dir)
