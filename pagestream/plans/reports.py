@@ -127,8 +127,13 @@ def latest_stored_reports(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(latest, "as_of").select("rid", "response").orderBy("rid")
 
 
-def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshots = hourly_report_refresh(spark, data_dir)
+def latest_reports(spark: SparkSession, data_dir: str, last_as_of: str = LAST_REFRESH) -> DataFrame:
+    """The stored reports of the most recent refresh.
+
+    Every refresh is computed on its own, so storing only the latest one
+    gives the same rows as storing the whole range and keeping its last.
+    """
+    snapshots = hourly_report_refresh(spark, data_dir, last_as_of, last_as_of)
     return latest_stored_reports(snapshots)
 
 
