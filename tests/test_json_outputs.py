@@ -103,3 +103,12 @@ def test_answer_lookup_requests(spark, request, folder):
             assert _multiset(rows) == _multiset(expected), req["body"]
         else:
             assert rows == expected, req["body"]
+
+
+def test_salted_request_joins_match_broadcast(spark, small_dir, monkeypatch):
+    from pagestream.operators import requests as lookup_requests
+
+    broadcast = {tuple(r) for r in reports.answer_lookup_requests(spark, small_dir).collect()}
+    monkeypatch.setattr(lookup_requests, "BROADCAST_ROWS", -1)
+    salted = {tuple(r) for r in reports.answer_lookup_requests(spark, small_dir).collect()}
+    assert salted == broadcast
