@@ -28,3 +28,20 @@ def test_merge_again_changes_nothing(spark, odd_dir, tmp_path):
     merged = {(u, t, uri): name for (u, t, uri, name) in _bag(once)}
     for u, t, uri, name in feed_names:
         assert merged[(u, t, uri)] == name
+
+
+def test_compacted_keyed_tables_equal_their_deltas(spark, small_dir, tmp_path):
+    from pagestream.streaming import ingest
+
+    session.prepare(spark)
+    root = str(tmp_path / "tables")
+    messages = tables.feed_messages(spark, small_dir)
+    half = messages.filter("offset % 2 = 0")
+    ingest.FanOutBatch(root)(half, 0)
+    ingest.FanOutBatch(root)(messages, 1)
+    for name in ingest.KEYED_TABLES:
+        view = ingest.keyed_table(spark, root, name)
+        compacted = ingest.compact_keyed_table(spark, root, name, str(tmp_path / f"{name}-compact"))
+        assert collections.Counter(map(tuple, view.collect())) == collections.Counter(map(tuple, compacted.collect()))
+    events = feed.feed_events(spark, small_dir)
+    assert _bag(ingest.keyed_table(spark, root, "user_dates")) == _bag(keyed.user_dates(events))
