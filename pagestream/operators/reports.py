@@ -121,7 +121,7 @@ def top_users(
         F.col("_rows")[0]["uid"].alias("user_id"),
         F.size("_rows").cast("bigint").alias("amount"),
         F.transform("_rows", lambda r: r["title"]).alias("titles"),
-    ).orderBy(F.desc("amount"), F.asc("user_name"))
+    ).orderBy(F.desc("amount"), F.asc("user_name")).limit(k)
 
 
 def recent_events(events: DataFrame, as_of: str) -> DataFrame:
