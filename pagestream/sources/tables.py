@@ -46,7 +46,8 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "feed_captures", schemas.CAPTURE_LINE)
+    """Captured feed lines; their payloads are decoded as JSON too."""
+    return spread(_read(spark, data_dir, "feed_captures", schemas.CAPTURE_LINE))
 
 
 def buffer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
