@@ -180,3 +180,17 @@ def test_single_file_table_streams(spark, small_dir):
     stream = sources.feed_file_stream(spark, tables.table_path(small_dir, "feed_messages"))
     assert stream.isStreaming
     assert stream.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
+
+
+def test_operators_read_the_stored_event_table(spark, medium_dir, tmp_path):
+    from pagestream.operators import reports as report_ops
+
+    session.prepare(spark)
+    root = str(tmp_path / "ingest")
+    ingest.IngestBatch(root)(tables.feed_messages(spark, medium_dir), 0)
+    stored = ingest.page_creates(spark, root)
+    direct = feed.feed_events(spark, medium_dir)
+    for fn in (report_ops.top_users, report_ops.hourly_domain_counts, report_ops.bot_domain_counts):
+        a = fn(stored, "2024-03-08 12:00:00").collect()
+        b = fn(direct, "2024-03-08 12:00:00").collect()
+        assert _bag(map(lambda r: tuple(map(str, r)), a)) == _bag(map(lambda r: tuple(map(str, r)), b)), fn.__name__
