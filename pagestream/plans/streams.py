@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestream import schemas, session
 from pagestream.sources import tables
-from pagestream.streaming import event_time, ingest, publish, sources, windows
+from pagestream.sources import streams as sources
+from pagestream.streaming import event_time, ingest, publish, windows
 from pagestream.streaming.batches import child
 
 

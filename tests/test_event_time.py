@@ -11,7 +11,8 @@ import json
 import os
 
 from pagestream import schemas, session
-from pagestream.streaming import event_time, sources
+from pagestream.sources import streams as sources
+from pagestream.streaming import event_time
 
 RUNS = [
     (["05:10", "06:30"], {}),

@@ -19,7 +19,8 @@ from pagestream.operators import events as ev
 from pagestream.operators import keyed
 from pagestream.plans import duckdb_sql, feed, streams
 from pagestream.sources import tables
-from pagestream.streaming import ingest, publish, sources, windows
+from pagestream.sources import streams as sources
+from pagestream.streaming import ingest, publish, windows
 
 from tests import brute
 
