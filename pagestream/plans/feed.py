@@ -48,36 +48,43 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected topic messages per reason: not_text, not_json or bad_field."""
     session.prepare(spark)
     return ev.reject_reason_counts(ev.decode_messages(tables.feed_messages(spark, data_dir)))
 
 
 def extract_sse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload text of every captured ``data:`` line (space or tab after the colon)."""
     session.prepare(spark)
     return ev.sse_payloads(tables.feed_captures(spark, data_dir))
 
 
 def decode_capture_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured payloads decoded with the topic's rules, keyed by capture and line."""
     session.prepare(spark)
     return ev.capture_events(tables.feed_captures(spark, data_dir))
 
 
 def capture_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured lines per capture and kind (data, blank, comment, event, id, other)."""
     session.prepare(spark)
     return ev.capture_line_summary(tables.feed_captures(spark, data_dir))
 
 
 def load_buffer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows of the all-text buffer as typed events; repeats are kept."""
     session.prepare(spark)
     return ev.buffer_events(tables.buffer_rows(spark, data_dir))
 
 
 def buffer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buffer rows that fail validation, all seven text columns unchanged."""
     session.prepare(spark)
     return ev.buffer_rejects(tables.buffer_rows(spark, data_dir))
 
 
 def union_event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the topic, the captures and the buffer, tagged with their source."""
     session.prepare(spark)
     return ev.union_sources(
         ev.feed_events(tables.feed_messages(spark, data_dir)),

@@ -13,18 +13,22 @@ from pagestream.sources import tables
 
 
 def domains_and_articles_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (domain, uri) pairs over all history."""
     return keyed.domains_and_articles(feed_events(spark, data_dir))
 
 
 def user_pages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user_id, uri) pairs over all history; anonymous users share id 0."""
     return keyed.user_pages(feed_events(spark, data_dir))
 
 
 def page_uris_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (page_id, uri) pairs over all history."""
     return keyed.page_uris(feed_events(spark, data_dir))
 
 
 def user_dates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (user_id, dt, uri) with the last-written user name."""
     return keyed.user_dates(feed_events(spark, data_dir)).select("user_id", "dt", "uri", "user_name")
 
 
@@ -53,6 +57,7 @@ def merge_legacy_user_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renamed_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored keys whose user name the feed overwrites with another one."""
     session.prepare(spark)
     return keyed.renamed_user_keys(
         tables.legacy_user_dates(spark, data_dir), feed_events(spark, data_dir)
@@ -60,5 +65,6 @@ def renamed_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redelivered message with the position of the first copy of its value."""
     session.prepare(spark)
     return keyed.redelivered(tables.feed_messages(spark, data_dir))

@@ -34,6 +34,7 @@ ACTIVITY_END = "2024-03-06 00:00:00"
 
 
 def hourly_domain_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Creations per domain for each of the six full hours before the last hour."""
     return reports.hourly_domain_counts(feed_events(spark, data_dir), as_of)
 
 
@@ -49,22 +50,27 @@ def hourly_domain_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 
 
 def bot_domain_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Bot creations per domain over the six full hours before the last hour."""
     return reports.bot_domain_counts(feed_events(spark, data_dir), as_of)
 
 
 def bot_domain_counts_with_last_hour(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Bot creations per domain over the last seven hours, the latest included."""
     return reports.bot_domain_counts(feed_events(spark, data_dir), as_of, include_last_hour=True)
 
 
 def top_users(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 20 most active user names with their titles, six full hours before the last."""
     return reports.top_users(feed_events(spark, data_dir), as_of)
 
 
 def top_users_with_last_hour(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 20 most active user names with titles over the last seven hours."""
     return reports.top_users(feed_events(spark, data_dir), as_of, include_last_hour=True)
 
 
 def recent_events_buffer(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The events a refresh at ``as_of`` reads: arrived before it, recent hours only."""
     kept = reports.recent_events(feed_events(spark, data_dir), as_of)
     return kept.drop("arrived")
 
@@ -75,10 +81,12 @@ def recent_events_buffer(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 
 
 def bot_domain_counts_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot report of every hourly refresh over the whole history."""
     return reports.bot_counts_for_range(feed_events(spark, data_dir))
 
 
 def top_users_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-20 ranking of every hourly refresh over the whole history."""
     return reports.top_users_for_range(feed_events(spark, data_dir))
 
 
@@ -98,6 +106,7 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Stored report snapshots (as_of, rid, response)."""
     return spark.read.schema("rid INT, response STRING, as_of TIMESTAMP").parquet(path)
 
 
@@ -112,6 +121,7 @@ def refresh_reports(
 def hourly_report_refresh(
     spark: SparkSession, data_dir: str, first_as_of: str = FIRST_REFRESH, last_as_of: str = LAST_REFRESH
 ) -> DataFrame:
+    """Compute and store the three report documents for every refresh in the range."""
     session.prepare(spark)
     events = stored_feed_events(spark, data_dir, "hourly_report_refresh")
     path = os.path.join(session.new_work_dir(spark, "hourly_report_refresh"), "snapshots")
@@ -143,24 +153,29 @@ def latest_reports(spark: SparkSession, data_dir: str, last_as_of: str = LAST_RE
 
 
 def domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every domain with page creations."""
     return lookups.domains(feed_events(spark, data_dir))
 
 
 def pages_by_user(spark: SparkSession, data_dir: str, user_id: int = LOOKUP_USER_ID) -> DataFrame:
+    """Distinct URIs created by one user id, ascending."""
     return lookups.pages_by_user(feed_events(spark, data_dir), user_id)
 
 
 def domain_page_count(spark: SparkSession, data_dir: str, domain: str = LOOKUP_DOMAIN) -> DataFrame:
+    """Distinct URIs of one domain; always one row."""
     return lookups.domain_page_count(feed_events(spark, data_dir), domain)
 
 
 def page_by_id(spark: SparkSession, data_dir: str, page_id: int = LOOKUP_PAGE_ID) -> DataFrame:
+    """Distinct URIs carrying one page id on any domain, ascending."""
     return lookups.page_by_id(feed_events(spark, data_dir), page_id)
 
 
 def user_activity(
     spark: SparkSession, data_dir: str, start: str = ACTIVITY_START, end: str = ACTIVITY_END
 ) -> DataFrame:
+    """Stored creations per user id in a time range, with one user name each."""
     stored = keyed.user_dates(feed_events(spark, data_dir))
     return lookups.user_activity(stored, start, end)
 
@@ -173,11 +188,13 @@ BUFFER_ORDER = ("dt", "page_title", "user_id")
 
 
 def buffer_hourly_domain_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Creations per domain and hour from the buffer, as the hourly report reads it."""
     session.prepare(spark)
     return reports.hourly_domain_counts(ev.buffer_events(tables.buffer_rows(spark, data_dir)), as_of)
 
 
 def buffer_top_users(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 20 most active user names with titles from the buffer."""
     session.prepare(spark)
     rows = ev.buffer_events(tables.buffer_rows(spark, data_dir))
     return reports.top_users(rows, as_of, order=BUFFER_ORDER)
@@ -227,6 +244,7 @@ def write_json_documents(bodies: DataFrame, path: str) -> None:
 
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lookups written as JSON documents with a rows envelope."""
     session.prepare(spark)
     events = stored_feed_events(spark, data_dir, "export_results_json")
     path = os.path.join(session.new_work_dir(spark, "export_results_json"), "documents")
@@ -265,5 +283,6 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests that cannot be answered, unchanged."""
     session.prepare(spark)
     return lookup_requests.invalid_requests(tables.lookup_requests(spark, data_dir))

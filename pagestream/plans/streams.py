@@ -31,15 +31,18 @@ def run_ingest(spark: SparkSession, stream: DataFrame, root: str, **trigger) ->
 
 
 def run_fan_out(spark: SparkSession, stream: DataFrame, root: str, **trigger) -> DataFrame:
+    """Upsert a topic stream into the four keyed tables under ``root``; returns their sizes."""
     _run(spark, stream, ingest.FanOutBatch(root), root, **trigger)
     return ingest.keyed_table_sizes(spark, root)
 
 
 def run_windows(spark: SparkSession, stream: DataFrame, handler: windows.ClosingWindows, root: str, **trigger) -> None:
+    """Run one arrival-closed window report over a topic stream into ``root``."""
     _run(spark, stream, handler, root, **trigger)
 
 
 def run_hourly_refresh(spark: SparkSession, stream: DataFrame, root: str, **trigger) -> DataFrame:
+    """Write report snapshots at each hour change of a topic stream; returns them."""
     _run(spark, stream, windows.HourlyRefresh(root), root, **trigger)
     return windows.snapshots(spark, root)
 
@@ -50,17 +53,20 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into page_creates and the quarantine; returns page_creates."""
     root = session.new_work_dir(spark, "ingest_feed_stream")
     stored = run_ingest(spark, _feed_stream(spark, data_dir), root)
     return stored.select(*schemas.FEED_EVENT_COLUMNS, "event_date")
 
 
 def fan_out_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into the four keyed tables; returns each table's size."""
     root = session.new_work_dir(spark, "fan_out_keyed_tables")
     return run_fan_out(spark, _feed_stream(spark, data_dir), root)
 
 
 def stream_hourly_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creations per domain per event hour, emitted once when the hour closes."""
     root = session.new_work_dir(spark, "stream_hourly_domain_counts")
     run_windows(spark, _feed_stream(spark, data_dir), windows.hourly_domain_counts(root), root)
     out = windows.window_output(
@@ -70,6 +76,7 @@ def stream_hourly_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_sliding_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot creations per domain in six-hour windows sliding by one hour."""
     root = session.new_work_dir(spark, "stream_sliding_bot_counts")
     run_windows(spark, _feed_stream(spark, data_dir), windows.sliding_bot_counts(root), root)
     out = windows.window_output(
@@ -81,6 +88,7 @@ def stream_sliding_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_users_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most active user names of every closed six-hour window."""
     root = session.new_work_dir(spark, "stream_top_users_by_window")
     run_windows(spark, _feed_stream(spark, data_dir), windows.top_users_by_window(root), root)
     return windows.window_output(
@@ -91,6 +99,7 @@ def stream_top_users_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report snapshots written at each hour change from the events arrived by then."""
     root = session.new_work_dir(spark, "stream_hourly_refresh")
     stored = run_hourly_refresh(spark, _feed_stream(spark, data_dir), root)
     return stored.select("as_of", "rid", "response")
