@@ -73,7 +73,7 @@ def hilbert_index(cells: DataFrame) -> DataFrame:
 
         return F.aggregate(bits, start, add, lambda state: state["index"])
 
-    return cells.withColumn("gray", gray).withColumn("curve", interleaved(F.col("gray"))).drop("gray")
+    return cells.withColumn("gray", gray).withColumn("curve", F.coalesce(interleaved(F.col("gray")), F.lit(0))).drop("gray")
 
 
 def hilbert_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -94,13 +94,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(block: Block, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of a block, and how many words precede each row.
 
-    Words are runs of anything but ASCII white space; none crosses rows.
+    Words are runs of anything but separators, ASCII white space unless a table
+    of bytes says otherwise; none crosses rows.
     """
     inside = np.zeros(len(block.data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[block.data]
+    inside[:-1] = ~separators[block.data]
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     row_starts = block.starts[:-1]
