@@ -21,7 +21,13 @@ EVENT_JSON_SCHEMA = (
     "meta STRUCT<domain: VARIANT, dt: VARIANT, uri: VARIANT>, page_id BIGINT, page_title VARIANT, "
     "performer STRUCT<user_text: VARIANT, user_id: BIGINT, user_is_bot: BOOLEAN>, _corrupt STRING"
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+# Only JSON proper: the parser would otherwise accept single quotes and NaN.
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt",
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -32,7 +38,7 @@ REJECT_BAD_FIELD = "bad_field"
 
 def parse_event(text: Column) -> Column:
     """Struct of the event fields plus the ``_corrupt`` marker."""
-    return F.from_json(text, EVENT_JSON_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(text, EVENT_JSON_SCHEMA, JSON_OPTIONS)
 
 
 def json_string(v: Column) -> Column:
@@ -69,9 +75,16 @@ def event_fields(parsed: Column) -> dict[str, Column]:
 REQUIRED_FIELDS = ["dt", "domain", "page_id", "page_title", "uri", "user_name", "user_id", "is_bot"]
 
 
-def looks_like_object(text: Column) -> Column:
-    """Cheap guard against trailing text after a complete object."""
-    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+def is_single_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value.  Wrapped in an array the
+    text must therefore count as one element, and as a member of an object it
+    must leave that object with one key.
+    """
+    as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_member = F.size(F.json_object_keys(F.concat(F.lit('{"e":'), text, F.lit("}")))) == 1
+    return F.coalesce(as_element & as_member, F.lit(False))
 
 
 def _is_one_object(text: Column) -> Column:
@@ -93,7 +106,7 @@ def reject_reason(is_text: Column, parsed: Column, text: Column, fields: dict[st
     corrupt = parsed["_corrupt"].isNotNull()
     return (
         F.when(~F.coalesce(is_text, F.lit(False)), F.lit(REJECT_NOT_TEXT))
-        .when(parsed.isNull() | ~looks_like_object(text), F.lit(REJECT_NOT_JSON))
+        .when(parsed.isNull() | ~is_single_value(text), F.lit(REJECT_NOT_JSON))
         .when(corrupt & ~_is_one_object(text), F.lit(REJECT_NOT_JSON))
         .when(corrupt | ~all_present, F.lit(REJECT_BAD_FIELD))
     )

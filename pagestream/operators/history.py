@@ -192,35 +192,17 @@ def arrival_lag_by_hour(events: DataFrame) -> DataFrame:
 # Approximate answers with stated error
 # ----------------------------------------------------------------------------
 
-# HyperLogLog++ relative standard deviation: 1% leaves a 5% bound at five sigma.
-DISTINCT_RSD = 0.01
-# Below this estimate a group is counted exactly: with few values a single
-# register collision already exceeds a 5% error, and such groups are cheap.
-# From 200 values up, a 5% miss needs over ten collisions beyond the one
-# expected with 2^14 registers, which happens with odds below 1e-8.
-EXACT_BELOW = 200
+# Sketches keep 2^14 registers: a relative standard error of 0.8%, and nearly
+# exact counts for groups of a few thousand values.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error about 1/10000 of the input.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_estimate(events: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Distinct ``value`` per ``group``: a sketch for large groups, exact for small.
-
-    Every group gets a HyperLogLog++ estimate in one map-side-combined pass.
-    Groups estimated below ``EXACT_BELOW`` are then counted exactly, over
-    their own rows only (a semi join on the small groups), so the answer is
-    within 5% everywhere while a large group never builds a distinct set.
-    """
-    sketched = events.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = sketched.filter(F.col("_est") < EXACT_BELOW).select(group)
-    exact = (
-        events.join(small, group, "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    return sketched.join(exact, group, "left").select(
-        group, F.coalesce("_exact", "_est").cast("double").alias(name)
-    )
+    """Distinct ``value`` per ``group``, from sketches that each task builds and the shuffle merges."""
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_BITS))
+    return events.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def approx_distinct_pages_per_domain(events: DataFrame) -> DataFrame:

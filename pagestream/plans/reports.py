@@ -18,6 +18,7 @@ from pagestream.operators import keyed, lookups, reports
 from pagestream.operators import requests as lookup_requests
 from pagestream.plans.feed import feed_events, stored_feed_events
 from pagestream.sources import tables
+from pagestream.streaming.batches import read_table
 
 AS_OF = "2024-03-08 12:00:00"
 FIRST_REFRESH = "2024-03-01 07:00:00"
@@ -106,8 +107,8 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Stored report snapshots (as_of, rid, response)."""
-    return spark.read.schema("rid INT, response STRING, as_of TIMESTAMP").parquet(path)
+    """Stored report snapshots (as_of, rid, response); none if the folder is missing."""
+    return read_table(spark, path, "rid INT, response STRING, as_of TIMESTAMP")
 
 
 def refresh_reports(
@@ -118,33 +119,39 @@ def refresh_reports(
     return read_snapshots(spark, path)
 
 
-def hourly_report_refresh(
-    spark: SparkSession, data_dir: str, first_as_of: str = FIRST_REFRESH, last_as_of: str = LAST_REFRESH
-) -> DataFrame:
-    """Compute and store the three report documents for every refresh in the range."""
+def _stored_refreshes(spark: SparkSession, data_dir: str, first_as_of: str, last_as_of: str) -> str:
+    """Compute and store the reports of every refresh hour; returns their folder."""
     session.prepare(spark)
     events = stored_feed_events(spark, data_dir, "hourly_report_refresh")
     path = os.path.join(session.new_work_dir(spark, "hourly_report_refresh"), "snapshots")
-    stored = refresh_reports(spark, events, path, first_as_of, last_as_of)
-    lo = reports.times.utc_hour_literal(first_as_of)
-    hi = reports.times.utc_hour_literal(last_as_of)
-    return stored.filter((F.col("as_of") >= lo) & (F.col("as_of") <= hi)).select("as_of", "rid", "response")
+    refresh_reports(spark, events, path, first_as_of, last_as_of)
+    return path
 
 
-def latest_stored_reports(snapshots: DataFrame) -> DataFrame:
-    """Rows of the greatest stored refresh hour, by rid; empty if none."""
-    latest = snapshots.agg(F.max("as_of").alias("as_of"))
-    return snapshots.join(latest, "as_of").select("rid", "response").orderBy("rid")
+def hourly_report_refresh(
+    spark: SparkSession, data_dir: str, first_as_of: str = FIRST_REFRESH, last_as_of: str = LAST_REFRESH
+) -> DataFrame:
+    """Compute and store the three report documents for every refresh in the range."""
+    stored = read_snapshots(spark, _stored_refreshes(spark, data_dir, first_as_of, last_as_of))
+    return stored.select("as_of", "rid", "response")
 
 
-def latest_reports(spark: SparkSession, data_dir: str, last_as_of: str = LAST_REFRESH) -> DataFrame:
-    """The stored reports of the most recent refresh.
+def latest_stored_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of the greatest refresh hour stored under ``path``; empty if none is.
 
-    Every refresh is computed on its own, so storing only the latest one
-    gives the same rows as storing the whole range and keeping its last.
+    Hours are partitions, so the greatest one is found from the folders and
+    only its files are read.
     """
-    snapshots = hourly_report_refresh(spark, data_dir, last_as_of, last_as_of)
-    return latest_stored_reports(snapshots)
+    snapshots = read_snapshots(spark, path)
+    latest = snapshots.agg(F.date_format(F.max("as_of"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    return snapshots.filter(F.col("as_of") == F.lit(latest).cast("timestamp")).select("rid", "response").orderBy("rid")
+
+
+def latest_reports(
+    spark: SparkSession, data_dir: str, first_as_of: str = FIRST_REFRESH, last_as_of: str = LAST_REFRESH
+) -> DataFrame:
+    """The stored reports of the most recent refresh, after refreshing every hour of the range."""
+    return latest_stored_reports(spark, _stored_refreshes(spark, data_dir, first_as_of, last_as_of))
 
 
 # ----------------------------------------------------------------------------

@@ -36,20 +36,47 @@ def run_fan_out(spark: SparkSession, stream: DataFrame, root: str, **trigger) ->
     return ingest.keyed_table_sizes(spark, root)
 
 
-def run_windows(spark: SparkSession, stream: DataFrame, handler: windows.ClosingWindows, root: str, **trigger) -> None:
-    """Run one arrival-closed window report over a topic stream into ``root``."""
+def run_windows(
+    spark: SparkSession, stream: DataFrame, handler: windows.ClosingWindows, root: str, ended: bool = False, **trigger
+) -> None:
+    """Run one arrival-closed window report over a topic stream into ``root``.
+
+    ``ended`` says that the topic gets no more messages, which closes all
+    windows up to the latest arrival; a live job leaves it off.
+    """
     _run(spark, stream, handler, root, **trigger)
-
-
-def run_hourly_refresh(spark: SparkSession, stream: DataFrame, root: str, **trigger) -> DataFrame:
+    if ended:
+        handler.end(spark)
+
+
+def run_hourly_refresh(
+    spark: SparkSession,
+    stream: DataFrame,
+    root: str,
+    partitions: tuple[int, ...] | None = None,
+    ended: bool = False,
+    **trigger,
+) -> DataFrame:
     """Write report snapshots at each hour change of a topic stream; returns them."""
-    _run(spark, stream, windows.HourlyRefresh(root), root, **trigger)
+    handler = windows.HourlyRefresh(root, partitions)
+    _run(spark, stream, handler, root, **trigger)
+    if ended:
+        handler.end(spark)
     return windows.snapshots(spark, root)
 
 
+#: Landed files that one micro-batch reads at most.
+FILES_PER_BATCH = 64
+
+
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return sources.feed_file_stream(spark, tables.table_path(data_dir, "feed_messages"))
+    return sources.feed_file_stream(spark, tables.table_path(data_dir, "feed_messages"), FILES_PER_BATCH)
+
+
+def topic_partitions(spark: SparkSession, data_dir: str) -> tuple[int, ...]:
+    """The partitions of the landed topic."""
+    return tuple(r[0] for r in tables.feed_messages(spark, data_dir).select("partition").distinct().collect())
 
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +95,8 @@ def fan_out_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creations per domain per event hour, emitted once when the hour closes."""
     root = session.new_work_dir(spark, "stream_hourly_domain_counts")
-    run_windows(spark, _feed_stream(spark, data_dir), windows.hourly_domain_counts(root), root)
+    handler = windows.hourly_domain_counts(root, partitions=topic_partitions(spark, data_dir))
+    run_windows(spark, _feed_stream(spark, data_dir), handler, root, ended=True)
     out = windows.window_output(
         spark, root, "window_start TIMESTAMP, domain STRING, amount BIGINT, window_end TIMESTAMP, batch_id BIGINT"
     )
@@ -78,7 +106,8 @@ def stream_hourly_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_sliding_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot creations per domain in six-hour windows sliding by one hour."""
     root = session.new_work_dir(spark, "stream_sliding_bot_counts")
-    run_windows(spark, _feed_stream(spark, data_dir), windows.sliding_bot_counts(root), root)
+    handler = windows.sliding_bot_counts(root, partitions=topic_partitions(spark, data_dir))
+    run_windows(spark, _feed_stream(spark, data_dir), handler, root, ended=True)
     out = windows.window_output(
         spark,
         root,
@@ -90,7 +119,8 @@ def stream_sliding_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_users_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most active user names of every closed six-hour window."""
     root = session.new_work_dir(spark, "stream_top_users_by_window")
-    run_windows(spark, _feed_stream(spark, data_dir), windows.top_users_by_window(root), root)
+    handler = windows.top_users_by_window(root, partitions=topic_partitions(spark, data_dir))
+    run_windows(spark, _feed_stream(spark, data_dir), handler, root, ended=True)
     return windows.window_output(
         spark,
         root,
@@ -101,7 +131,7 @@ def stream_top_users_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report snapshots written at each hour change from the events arrived by then."""
     root = session.new_work_dir(spark, "stream_hourly_refresh")
-    stored = run_hourly_refresh(spark, _feed_stream(spark, data_dir), root)
+    stored = run_hourly_refresh(spark, _feed_stream(spark, data_dir), root, topic_partitions(spark, data_dir), ended=True)
     return stored.select("as_of", "rid", "response")
 
 

@@ -30,46 +30,92 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored table, or an empty one with ``schema`` if nothing is written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 # Clock readings travel as UTC text with microseconds, never as Python
 # datetimes, which would pick up the machine's zone.
 CLOCK_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-CLOCK_SCHEMA = "first_arrival TIMESTAMP, last_arrival TIMESTAMP, batch_id BIGINT"
+CLOCK_SCHEMA = (
+    "partition INT, first_arrival TIMESTAMP, last_arrival TIMESTAMP, closed TIMESTAMP, batch_id BIGINT"
+)
 
 
 class ArrivalClock:
-    """The greatest message arrival time seen, recorded per batch on disk.
+    """The arrival time up to which every topic partition has been read.
 
-    ``advance`` records the batch's arrivals (all messages, rejected ones
-    too) and returns the earliest arrival and the clock before and after
-    the batch, read from the batches up to it -- the same answer on a
-    replay or after a restart.
+    Messages of one partition are read in arrival order, but one partition may
+    be read far ahead of another.  The clock therefore stands at the smallest
+    of the partitions' latest arrivals.  ``partitions`` lists all partitions of
+    the topic, so that one not yet seen holds the clock back; without the list,
+    only partitions already seen do.
+
+    Each batch stores the running values of all partitions, so the next one
+    reads a single record, and a replay finds what the first attempt found.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, partitions: tuple[int, ...] | None = None):
         self.path = path
+        self.partitions = partitions
+
+    def _last(self, clock: DataFrame, batch_id: int | None = None) -> int:
+        earlier = clock.filter(F.col("batch_id") >= 0)
+        if batch_id is not None:
+            earlier = earlier.filter(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
 
     def advance(self, batch: DataFrame, batch_id: int):
-        spark = batch.sparkSession
-        mine = batch.agg(
-            F.min("arrived").alias("first_arrival"), F.max("arrived").alias("last_arrival")
+        """Record the arrivals of a batch, rejected messages included.
+
+        Returns the earliest arrival and the clock before and after the batch.
+        """
+        clock = read_table(batch.sparkSession, self.path, CLOCK_SCHEMA)
+        last = self._last(clock, batch_id)
+        # the record of the batch before, and of an end of input declared after it
+        known = clock.filter(F.col("batch_id").isin(last, -last - 2)).drop("batch_id")
+        mine = batch.groupBy("partition").agg(
+            F.min("arrived").alias("first_arrival"), F.max("arrived").alias("last_arrival"), F.lit(None).cast("timestamp").alias("closed")
+        )
+        before = known.agg(F.date_format(F.max("closed"), CLOCK_TEXT)).first()[0]
+        merged = known.unionByName(mine).groupBy("partition").agg(
+            F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")
         )
-        write_batch(mine, self.path, batch_id)
+        reached = F.min("last_arrival")
+        if self.partitions is not None:
+            expected = F.col("partition").isin(*self.partitions)
+            complete = F.count_distinct(F.when(expected, F.col("partition"))) == len(set(self.partitions))
+            reached = F.when(complete, F.min(F.when(expected, F.col("last_arrival"))))
+        row = merged.agg(
+            F.date_format(F.min("first_arrival"), CLOCK_TEXT).alias("first"),
+            F.date_format(F.greatest(reached, clock_time(before)), CLOCK_TEXT).alias("after"),
+        ).first()
+        write_batch(merged.withColumn("closed", clock_time(row["after"])), self.path, batch_id)
+        return row["first"], before, row["after"]
+
+    def end(self, spark: SparkSession):
+        """Move the clock to the greatest arrival, as no partition has more to come.
+
+        Returns the earliest arrival, the clock before and after, and the last batch.
+        """
         clock = read_table(spark, self.path, CLOCK_SCHEMA)
-        row = clock.agg(
-            F.min(F.when(F.col("batch_id") <= batch_id, F.col("first_arrival"))).alias("first"),
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("last_arrival"))).alias("before"),
-            F.max(F.when(F.col("batch_id") <= batch_id, F.col("last_arrival"))).alias("after"),
-        ).select(*[F.date_format(c, CLOCK_TEXT).alias(c) for c in ("first", "before", "after")]).first()
-        return row["first"], row["before"], row["after"]
-
-
-def clock_time(text: str):
+        last = self._last(clock)
+        record = clock.filter(F.col("batch_id") == last).drop("batch_id")
+        row = record.agg(
+            *(F.date_format(c, CLOCK_TEXT).alias(n) for n, c in (
+                ("first", F.min("first_arrival")), ("before", F.max("closed")), ("after", F.max("last_arrival"))
+            ))
+        ).first()
+        write_batch(record.withColumn("closed", clock_time(row["after"])), self.path, -last - 2)
+        return row["first"], row["before"], row["after"], last
+
+
+def clock_time(text: str | None):
     """A clock reading returned by :meth:`ArrivalClock.advance` as a column."""
-    return F.to_timestamp(F.lit(text), CLOCK_TEXT)
+    return F.to_timestamp(F.lit(text).cast("string"), CLOCK_TEXT)
 
 
 def child(root: str, name: str) -> str:

@@ -19,11 +19,11 @@ from pagestream.streaming.batches import child, read_table, write_batch
 
 def publishable(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``_is_object``: does the text parse as one object."""
-    parsed = F.from_json(F.col("payload"), "_corrupt STRING", {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(F.col("payload"), "_corrupt STRING", json_event.JSON_OPTIONS)
     ok = (
         parsed.isNotNull()
         & parsed["_corrupt"].isNull()
-        & json_event.looks_like_object(F.col("payload"))
+        & json_event.is_single_value(F.col("payload"))
     )
     return payloads.withColumn("_is_object", F.coalesce(ok, F.lit(False)))
 

@@ -12,6 +12,8 @@ import pytest
 
 from pagestream import schemas, session
 from pagestream.operators import events as ev
+from pagestream.operators import requests
+from pagestream.streaming import publish
 
 GOOD = {
     "$schema": "/x/1.0.0",
@@ -52,6 +54,11 @@ CASES = [
     ("empty text", b"", "not_json"),
     ("garbage", b"\x00garbage", "not_json"),
     ("trailing text", json.dumps(GOOD).encode() + b" tail", "not_json"),
+    ("two objects", json.dumps(GOOD).encode() * 2, "not_json"),
+    ("second object after a blank", json.dumps(GOOD).encode() + b" {}", "not_json"),
+    ("tail that ends like an object", json.dumps(GOOD).encode() + b" junk}", "not_json"),
+    ("single quotes", str(GOOD).replace("False", "false").encode(), "not_json"),
+    ("not a number", _with("extra", float("nan")).encode(), "not_json"),
     ("invalid utf8", json.dumps(GOOD).encode()[:20] + b"\xff\xfe" + json.dumps(GOOD).encode()[20:], "not_text"),
     ("null value", None, "not_text"),
     ("empty object", b"{}", "bad_field"),
@@ -71,6 +78,9 @@ CASES = [
     ("title null", _with("page_title", None).encode(), "bad_field"),
 ]
 
+# Texts that a lenient parser takes for one object.
+STRICT = ["two objects", "second object after a blank", "tail that ends like an object", "single quotes", "not a number"]
+
 
 @pytest.fixture(scope="module")
 def decoded(spark):
@@ -175,3 +185,10 @@ def test_buffer_rows_split_into_valid_and_rejected(spark):
         return tuple("" if v is None else "\x00" + v for v in r)
 
     assert sorted(map(key, map(tuple, rejected))) == sorted(map(key, BUFFER[4:]))
+
+
+@pytest.mark.parametrize("body", [r.decode() for label, r, _ in CASES if label in STRICT], ids=STRICT)
+def test_lenient_json_is_neither_published_nor_answered(spark, body):
+    row = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body, body)], "request_id long, sent_at timestamp, body string, payload string")
+    assert not publish.publishable(row).first()["_is_object"]
+    assert not requests.parse_requests(row.drop("payload")).first()["valid"]

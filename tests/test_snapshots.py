@@ -34,6 +34,17 @@ def test_rewriting_hours_replaces_only_them(spark, small_dir, tmp_path):
                 assert doc["statistics"] == []
         else:
             assert response == before[(as_of, rid)]
-    latest = jobs.latest_stored_reports(after).collect()
+    latest = jobs.latest_stored_reports(spark, path).collect()
     assert [r["rid"] for r in latest] == [1, 2, 3]
     assert [r["response"] for r in latest] == [before[(dt.datetime(2024, 3, 5, 5), rid)] for rid in (1, 2, 3)]
+
+
+def test_latest_reports_come_from_the_store(spark, small_dir, tmp_path):
+    session.prepare(spark)
+    path = str(tmp_path / "snapshots")
+    assert jobs.latest_stored_reports(spark, path).count() == 0
+    events = feed.feed_events(spark, small_dir)
+    stored = jobs.refresh_reports(spark, events, path, "2024-03-05 00:00:00", "2024-03-05 03:00:00")
+    newest = stored.filter("as_of = timestamp'2024-03-05 03:00:00'").orderBy("rid").collect()
+    found = jobs.latest_stored_reports(spark, path).collect()
+    assert [(r["rid"], r["response"]) for r in found] == [(r["rid"], r["response"]) for r in newest]

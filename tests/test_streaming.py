@@ -9,6 +9,7 @@ from __future__ import annotations
 import collections
 import json
 import os
+from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
@@ -131,7 +132,7 @@ def test_closing_windows_resume_and_match_batch(spark, small_dir, landed, tmp_pa
     session.prepare(spark)
 
     def runner(spark, stream, root):
-        streams.run_windows(spark, stream, factory(root), root)
+        streams.run_windows(spark, stream, factory(root), root, ended=True)
 
     resumed, straight = _run_twice(spark, landed, tmp_path, runner)
     a = windows.window_output(spark, resumed, schema).select(*cols).collect()
@@ -142,7 +143,7 @@ def test_closing_windows_resume_and_match_batch(spark, small_dir, landed, tmp_pa
 
 def test_hourly_refresh_resumes_and_never_revises(spark, small_dir, landed, tmp_path):
     session.prepare(spark)
-    resumed, straight = _run_twice(spark, landed, tmp_path, streams.run_hourly_refresh)
+    resumed, straight = _run_twice(spark, landed, tmp_path, partial(streams.run_hourly_refresh, ended=True))
     a = windows.snapshots(spark, resumed).select("as_of", "rid", "response").collect()
     b = windows.snapshots(spark, straight).select("as_of", "rid", "response").collect()
     assert _bag(a) == _bag(b)
@@ -158,6 +159,22 @@ def test_hourly_refresh_resumes_and_never_revises(spark, small_dir, landed, tmp_
             assert doc == expected[rid], (H, rid)
 
 
+@pytest.mark.parametrize("name,factory,_,schema,cols", WINDOW_JOBS, ids=[w[0] for w in WINDOW_JOBS])
+def test_partitions_read_one_after_the_other_lose_nothing(spark, small_dir, tmp_path, name, factory, _, schema, cols):
+    session.prepare(spark)
+    messages = tables.feed_messages(spark, small_dir)
+    partitions = streams.topic_partitions(spark, small_dir)
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "root")
+    # every run finds one more partition, from its first message to its last
+    for number, partition in enumerate(partitions):
+        messages.filter(f"partition = {partition}").coalesce(1).write.mode("append").parquet(inbox)
+        stream = sources.feed_file_stream(spark, inbox, max_files_per_trigger=1)
+        handler = factory(root, partitions=partitions)
+        streams.run_windows(spark, stream, handler, root, ended=number == len(partitions) - 1)
+    found = windows.window_output(spark, root, schema).select(*cols).collect()
+    assert _bag(found) == _bag(_duck(small_dir, name))
+
+
 def test_capture_publishing_skips_broken_payloads_and_replays(spark, small_dir, tmp_path):
     session.prepare(spark)
     root = str(tmp_path / "captures")
