@@ -120,6 +120,72 @@ def hourly_domain_counts_all_hours(events: DataFrame) -> DataFrame:
     return events.groupBy("hour_start", "domain").agg(_n().alias("amount"))
 
 
+# Days whose same hour makes up a domain's usual amount.
+TREND_DAYS = 7
+# A burst exceeds the usual amount this many times.
+BURST_FACTOR = 3
+
+
+def domain_hourly_trend(events: DataFrame) -> DataFrame:
+    """Creations per domain and hour against the same hour of the seven days before.
+
+    ``usual`` is their average, days without creations counting as 0; it and
+    ``is_burst`` are null while the history is shorter than seven days.  The
+    window only sees counts: one row per day for a domain and hour of the day.
+    """
+    counts = hourly_domain_counts_all_hours(events)
+    same_hour = (
+        Window.partitionBy("domain", F.hour("hour_start"))
+        .orderBy(F.unix_date(F.to_date("hour_start")))
+        .rangeBetween(-TREND_DAYS, -1)
+    )
+    earlier = F.coalesce(F.sum("amount").over(same_hour), F.lit(0))
+    begin = events.agg(F.min("hour_start")).scalar()
+    known = F.col("hour_start") - F.make_dt_interval(days=F.lit(TREND_DAYS)) >= begin
+    return counts.withColumn("_earlier", earlier).select(
+        "domain",
+        "hour_start",
+        "amount",
+        F.when(known, F.col("_earlier") / F.lit(TREND_DAYS)).alias("usual"),
+        F.when(known, F.col("amount") * TREND_DAYS > F.col("_earlier") * BURST_FACTOR).alias("is_burst"),
+    )
+
+
+# A longer pause than this ends a user's session.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def user_creation_sessions(events: DataFrame) -> DataFrame:
+    """Each user name's creations, grouped into sessions without a pause over 30 minutes.
+
+    Rows within one half hour of the clock always share a session, so users
+    are first reduced to one row per half hour; only those are put in order.
+    A bot that makes a third of all pages thus orders at most 48 rows a day.
+    """
+    slot = F.floor(F.unix_seconds("dt") / SESSION_GAP_SECONDS).alias("slot")
+    rows = events.select("user_name", slot, "dt", "uri", "domain", "is_bot")
+    slots = rows.groupBy("user_name", "slot").agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.max("is_bot").alias("is_bot")
+    )
+    in_order = Window.partitionBy("user_name").orderBy("slot")
+    pause = F.unix_seconds("first_dt") - F.unix_seconds(F.lag("last_dt").over(in_order))
+    starts = slots.withColumn(
+        "_start", F.when(pause.isNull() | (pause > SESSION_GAP_SECONDS), F.col("first_dt"))
+    ).withColumn("session_start", F.last("_start", ignorenulls=True).over(in_order))
+    pages = rows.select("user_name", "slot", "uri", "domain").distinct()
+    breadth = (
+        pages.join(starts.select("user_name", "slot", "session_start"), ["user_name", "slot"])
+        .groupBy("user_name", "session_start")
+        .agg(F.count_distinct("uri").alias("pages"), F.count_distinct("domain").alias("domains"))
+    )
+    sessions = starts.groupBy("user_name", "session_start").agg(
+        F.max("last_dt").alias("session_end"), F.max("is_bot").alias("is_bot")
+    )
+    return sessions.join(breadth, ["user_name", "session_start"]).select(
+        "user_name", "session_start", "session_end", "pages", "domains", "is_bot"
+    )
+
+
 def _ranked(counts: DataFrame, value: str, key: str, k: int) -> DataFrame:
     """Top ``k`` rows by ``value`` descending, ties by ``key``; adds ``rank``.
 

@@ -248,6 +248,7 @@ def _winner_rows(
     n_refreshes: int | None,
     arrival_cutoff: bool,
     row: Column,
+    k: int,
 ) -> DataFrame:
     """The ranked users' own rows of every window, tagged with its refresh.
 
@@ -261,7 +262,7 @@ def _winner_rows(
         "as_of", "user_name", (F.col("as_of") - F.make_dt_interval(hours=F.col("_lag"))).alias("hour_start")
     )
     if n_refreshes is not None:
-        wanted = _maybe_broadcast(wanted, TOP_K * WINDOW_HOURS * n_refreshes)
+        wanted = _maybe_broadcast(wanted, k * WINDOW_HOURS * n_refreshes)
     rows = _span_rows(events, first, last).select(
         "hour_start", "user_name", _visible_from(arrival_cutoff).alias("_visible_from"), row.alias("_row")
     )
@@ -288,7 +289,7 @@ def top_users_for_range(
     ranked = rank_users_for_range(events, first, last, k, arrival_cutoff)
     first_row = _order_struct(order, {"uid": F.col("user_id")})
     firsts = (
-        _winner_rows(events, ranked, first, last, n_refreshes, arrival_cutoff, first_row)
+        _winner_rows(events, ranked, first, last, n_refreshes, arrival_cutoff, first_row, k)
         .groupBy("as_of", "user_name")
         .agg(F.min("_row").alias("_first"))
     )
@@ -310,13 +311,14 @@ def top_user_titles_for_range(
     n_refreshes: int | None,
     arrival_cutoff: bool = False,
     order: tuple[str, ...] = FEED_ORDER,
+    k: int = TOP_K,
 ) -> DataFrame:
     """(as_of, user_name, user_id, titles) of the ranked users of every refresh.
 
     Titles follow ``order``; ``user_id`` is that of the first of them.
     """
     row = _order_struct(order, {"title": F.col("page_title"), "uid": F.col("user_id")})
-    rows = _winner_rows(events, ranked, first, last, n_refreshes, arrival_cutoff, row)
+    rows = _winner_rows(events, ranked, first, last, n_refreshes, arrival_cutoff, row, k)
     listed = rows.groupBy("as_of", "user_name").agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
     return listed.select(
         "as_of",
@@ -437,7 +439,7 @@ def report_snapshots(
     counts = hourly_counts_for_range(events, first, last, arrival_cutoff)
     bots = bot_counts_for_range(events, first, last, arrival_cutoff)
     ranked = rank_users_for_range(events, first, last, k, arrival_cutoff)
-    titles = top_user_titles_for_range(events, ranked, first, last, n_refreshes, arrival_cutoff)
+    titles = top_user_titles_for_range(events, ranked, first, last, n_refreshes, arrival_cutoff, k=k)
     parts = [
         hourly_report_json(hours, counts).withColumn("rid", F.lit(1)),
         bot_report_json(hours, bots).withColumn("rid", F.lit(2)),

@@ -83,6 +83,14 @@ def buffer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.buffer_rejects(tables.buffer_rows(spark, data_dir))
 
 
+def restore_buffer_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the buffer as CSV, as before a restart, and load the valid rows back."""
+    session.prepare(spark)
+    path = os.path.join(session.new_work_dir(spark, "restore_buffer_from_csv"), "buffer")
+    tables.write_buffer_csv(tables.buffer_rows(spark, data_dir), path)
+    return ev.buffer_events(tables.buffer_csv(spark, path))
+
+
 def union_event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of the topic, the captures and the buffer, tagged with their source."""
     session.prepare(spark)

@@ -29,6 +29,8 @@ bot_share_by_domain = _over_events(history.bot_share_by_domain)
 daily_domain_counts = _over_events(history.daily_domain_counts)
 user_activity_span = _over_events(history.user_activity_span)
 hourly_active_users = _over_events(history.hourly_active_users)
+domain_hourly_trend = _over_events(history.domain_hourly_trend)
+user_creation_sessions = _over_events(history.user_creation_sessions)
 top_domains = _over_events(history.top_domains)
 top_users_all_time = _over_events(history.top_users_all_time)
 late_arrivals = _over_events(history.late_arrivals)

@@ -7,6 +7,7 @@ the same code runs on local files or on a shared file system.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +55,30 @@ def buffer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "buffer_rows", schemas.BUFFER_ROW)
 
 
+# Fields keep their white space and line breaks; a quote inside one is doubled.
+_BUFFER_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_buffer_csv(rows: DataFrame, path: str) -> None:
+    """Save buffer rows as CSV: null is an empty field, empty text a quoted one."""
+    rows.select(*schemas.BUFFER_ROW.names).write.options(**_BUFFER_CSV).csv(path)
+
+
 def buffer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The buffer in its CSV form: header, all text, fields may span lines."""
+    """The buffer in its CSV form: header, all text, fields may span lines.
+
+    Spark turns every text that equals ``nullValue`` into null, so that is set
+    to a text which no field holds; empty fields are null all the same.
+    """
     return (
         spark.read.schema(schemas.BUFFER_ROW)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
+        .options(**_BUFFER_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
         .csv(path)
     )
 
