@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream import schemas, session
@@ -21,17 +21,24 @@ def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.feed_events(tables.feed_messages(spark, data_dir))
 
 
-def stored_feed_events(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stored_feed_events(
+    spark: SparkSession, data_dir: str, name: str, columns: list[str], since: Column | None = None, until: Column | None = None
+) -> DataFrame:
     """Decode the topic once into a ``page_creates`` table under the work root.
 
     Jobs that read the events in several branches use this table instead of
     decoding the JSON once per branch; it also cuts the lineage, so a lost
     executor recomputes from the table, not from the raw messages.  The
-    table is partitioned by event date, which time-range filters prune.
+    table is partitioned by event date, which time-range filters prune.  It
+    holds only ``columns`` and the events with ``since <= dt < until``.
     """
     path = os.path.join(session.new_work_dir(spark, name), "page_creates")
-    events = feed_events(spark, data_dir).withColumn("event_date", F.to_date("dt"))
-    events.write.partitionBy("event_date").parquet(path)
+    events = feed_events(spark, data_dir)
+    if since is not None:
+        events = events.filter(F.col("dt") >= since)
+    if until is not None:
+        events = events.filter(F.col("dt") < until)
+    events.select(*columns, F.to_date("dt").alias("event_date")).write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path)
 
 

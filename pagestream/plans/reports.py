@@ -29,6 +29,12 @@ LOOKUP_PAGE_ID = 1000005
 ACTIVITY_START = "2024-03-05 00:00:00"
 ACTIVITY_END = "2024-03-06 00:00:00"
 
+# What the stored reports and the lookups read of an event.
+REPORT_COLUMNS = [
+    "partition", "offset", "arrived", "dt", "hour_start", "domain", "page_title", "user_name", "user_id", "is_bot"
+]
+LOOKUP_COLUMNS = ["partition", "offset", "arrived", "dt", "domain", "page_id", "uri", "user_name", "user_id"]
+
 # ----------------------------------------------------------------------------
 # Hourly reports at one refresh
 # ----------------------------------------------------------------------------
@@ -122,7 +128,9 @@ def refresh_reports(
 def _stored_refreshes(spark: SparkSession, data_dir: str, first_as_of: str, last_as_of: str) -> str:
     """Compute and store the reports of every refresh hour; returns their folder."""
     session.prepare(spark)
-    events = stored_feed_events(spark, data_dir, "hourly_report_refresh")
+    since = reports.times.utc_hour_literal(first_as_of) - reports.times.hours(reports.WINDOW_HOURS + 1)
+    until = reports.times.utc_hour_literal(last_as_of)
+    events = stored_feed_events(spark, data_dir, "hourly_report_refresh", REPORT_COLUMNS, since, until)
     path = os.path.join(session.new_work_dir(spark, "hourly_report_refresh"), "snapshots")
     refresh_reports(spark, events, path, first_as_of, last_as_of)
     return path
@@ -253,7 +261,7 @@ def write_json_documents(bodies: DataFrame, path: str) -> None:
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lookups written as JSON documents with a rows envelope."""
     session.prepare(spark)
-    events = stored_feed_events(spark, data_dir, "export_results_json")
+    events = stored_feed_events(spark, data_dir, "export_results_json", LOOKUP_COLUMNS)
     path = os.path.join(session.new_work_dir(spark, "export_results_json"), "documents")
     write_json_documents(lookup_bodies(events), path)
     stored = spark.read.schema("value STRING, query_number INT").text(path)
@@ -272,7 +280,8 @@ def _refresh_range(messages: DataFrame) -> tuple[str | None, str | None]:
 def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request over the data stored by its send time."""
     session.prepare(spark)
-    events = stored_feed_events(spark, data_dir, "answer_lookup_requests")
+    columns = list(dict.fromkeys(REPORT_COLUMNS + LOOKUP_COLUMNS))
+    events = stored_feed_events(spark, data_dir, "answer_lookup_requests", columns)
     messages = tables.feed_messages(spark, data_dir)
     requests = tables.lookup_requests(spark, data_dir)
     first, last = _refresh_range(messages)

@@ -11,11 +11,15 @@ data_dir)`` jobs read the files of ``data_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagestream import schemas, session
+from pagestream.operators import corrections
+from pagestream.operators import events as ev
+from pagestream.plans import reports
 from pagestream.sources import tables
 from pagestream.sources import streams as sources
-from pagestream.streaming import event_time, ingest, publish, windows
+from pagestream.streaming import event_time, ingest, publish, repair, windows
 from pagestream.streaming.batches import child
 
 
@@ -92,6 +96,39 @@ def fan_out_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fan_out(spark, _feed_stream(spark, data_dir), root)
 
 
+def compact_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into the four keyed tables and merge their deltas into one base each."""
+    root = session.new_work_dir(spark, "compact_keyed_tables")
+    _run(spark, _feed_stream(spark, data_dir), ingest.FanOutBatch(root), root)
+    out = None
+    for name in ingest.KEYED_TABLES:
+        base = ingest.compact_keyed_table(spark, root, name).withColumn("table_name", F.lit(name))
+        out = base if out is None else out.unionByName(base, allowMissingColumns=True)
+    return out.select("table_name", "domain", "user_id", "page_id", "dt", "uri", "user_name")
+
+
+def backfill_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then add the captured events it lacks; returns those."""
+    root = session.new_work_dir(spark, "backfill_from_captures")
+    run_ingest(spark, _feed_stream(spark, data_dir), root)
+    captured = ev.capture_events(tables.feed_captures(spark, data_dir))
+    return repair.backfill_captures(spark, captured, root)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then move quarantined messages that decode now into page_creates."""
+    root = session.new_work_dir(spark, "quarantine_replay")
+    run_ingest(spark, _feed_stream(spark, data_dir), root)
+    moved = repair.replay_quarantine(spark, tables.quarantined_messages(spark, data_dir), root)
+    return moved.select(*schemas.FEED_EVENT_COLUMNS, "event_date")
+
+
+def published_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that late events changed since the stream published its reports."""
+    published = stream_hourly_refresh(spark, data_dir)
+    return corrections.corrected_figures(published, reports.hourly_report_refresh(spark, data_dir))
+
+
 def stream_hourly_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creations per domain per event hour, emitted once when the hour closes."""
     root = session.new_work_dir(spark, "stream_hourly_domain_counts")

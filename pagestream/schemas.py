@@ -17,6 +17,17 @@ FEED_MESSAGE = T.StructType(
     ]
 )
 
+# A topic message that an earlier decoder set aside.
+QUARANTINED_MESSAGE = T.StructType(
+    [
+        T.StructField("value", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.LongType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+    ]
+)
+
 # One line of captured server-sent-event text.
 CAPTURE_LINE = T.StructType(
     [

@@ -87,5 +87,10 @@ def legacy_user_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "legacy_user_dates", schemas.LEGACY_USER_DATE)
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages that an earlier decoder set aside."""
+    return _read(spark, data_dir, "quarantined_messages", schemas.QUARANTINED_MESSAGE)
+
+
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "lookup_requests", schemas.LOOKUP_REQUEST)

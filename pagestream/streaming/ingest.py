@@ -102,19 +102,50 @@ class FanOutBatch:
             decoded.unpersist()
 
 
+def _base_path(root: str, name: str) -> str:
+    return child(root, f"{name}_base")
+
+
+def _base_and_deltas(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, int]:
+    """The rows of the newest base and of all deltas after it, and the last batch in that base.
+
+    A base carries the id of the last batch merged into it, so a replay of an
+    older batch, whose delta it already holds, is not read again.
+    """
+    deltas = read_table(spark, child(root, name), _DELTA_SCHEMAS[name])
+    bases = read_table(spark, _base_path(root, name), _DELTA_SCHEMAS[name])
+    merged = bases.agg(F.max("batch_id")).first()[0]
+    if merged is None:
+        return deltas, -1
+    base = bases.filter(F.col("batch_id") == merged)
+    return base.unionByName(deltas.filter(F.col("batch_id") > merged)), merged
+
+
+def _with_primary_key(rows: DataFrame, name: str) -> DataFrame:
+    rows = rows.drop("batch_id")
+    return keyed.latest_user_dates(rows) if name == "user_dates" else rows.distinct()
+
+
 def keyed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current content of one keyed table, primary key applied."""
-    deltas = read_table(spark, child(root, name), _DELTA_SCHEMAS[name]).drop("batch_id")
-    if name == "user_dates":
-        return keyed.latest_user_dates(deltas).select("user_id", "dt", "uri", "user_name")
-    return deltas.distinct()
+    rows, _ = _base_and_deltas(spark, root, name)
+    return _with_primary_key(rows, name).drop("written")
 
 
-def compact_keyed_table(spark: SparkSession, root: str, name: str, out: str) -> DataFrame:
-    """Rewrite a keyed table's deltas as one deduplicated table at ``out``."""
-    table = keyed_table(spark, root, name)
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def compact_keyed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Merge a keyed table's deltas into a new base, which later reads start from.
+
+    The base appears in one step when its write commits; a run that stops
+    before leaves the old base and the deltas in use.  Without new deltas
+    nothing is written.  Returns the base.
+    """
+    rows, merged = _base_and_deltas(spark, root, name)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is not None and last > merged:
+        write_batch(_with_primary_key(rows, name), _base_path(root, name), last)
+        merged = last
+    bases = read_table(spark, _base_path(root, name), _DELTA_SCHEMAS[name])
+    return bases.filter(F.col("batch_id") == merged).drop("batch_id", "written")
 
 
 def keyed_table_sizes(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,32 @@ def test_salted_request_joins_match_broadcast(spark, small_dir, monkeypatch):
     monkeypatch.setattr(lookup_requests, "BROADCAST_ROWS", -1)
     salted = {tuple(r) for r in reports.answer_lookup_requests(spark, small_dir).collect()}
     assert salted == broadcast
+
+
+def test_widest_range_is_answered_from_the_days_with_events(spark, small_dir):
+    from pagestream.operators import requests as lookup_requests
+
+    # Made-up requests: all years, a range turned round, one hour, one moment.
+    ranges = [
+        ("0001-01-01 00:00:00", "9999-12-31 23:59:59"),
+        ("2024-03-09 00:00:00", "2024-03-02 00:00:00"),
+        ("2024-03-05 10:20:00", "2024-03-05 10:50:00"),
+        ("2024-03-05 10:20:00", "2024-03-05 14:00:00"),
+    ]
+    sent = [dt.datetime(2024, 3, 5, 13, 30), dt.datetime(2024, 3, 20)]
+    asked = [
+        (i, at, json.dumps({"query_number": 5, "params": {"start": lo, "end": hi}}))
+        for i, (at, (lo, hi)) in enumerate((at, r) for at in sent for r in ranges)
+    ]
+    requests = spark.createDataFrame(asked, "request_id BIGINT, sent_at TIMESTAMP, body STRING")
+    events = feed.feed_events(spark, small_dir).cache()
+    snapshots = spark.createDataFrame([], "as_of TIMESTAMP, rid INT, response STRING")
+    day = "2024-03-05 00:00:00"
+    got = {r["request_id"]: r for r in lookup_requests.answer_requests(requests, events, snapshots, day, day).collect()}
+    rows = [r.asDict() for r in events.collect()]
+    for i, at, body in asked:
+        n, params = brute.parse_request(body)
+        expected = brute.lookup_rows([e for e in rows if e["arrived"] <= at], n, params)
+        assert _multiset(json.loads(got[i]["response"])["rows"]) == _multiset(expected), body
+    assert len(json.loads(got[4]["response"])["rows"]) == len({e["user_id"] for e in rows})
+    events.unpersist()

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import collections
 
+from pyspark.sql import functions as F
+
 from pagestream import session
 from pagestream.operators import keyed
 from pagestream.plans import feed
 from pagestream.plans.keyed import write_merged_user_dates
 from pagestream.sources import tables
+from pagestream.streaming import ingest
 
 
 def _bag(df):
@@ -30,18 +33,37 @@ def test_merge_again_changes_nothing(spark, odd_dir, tmp_path):
         assert merged[(u, t, uri)] == name
 
 
-def test_compacted_keyed_tables_equal_their_deltas(spark, small_dir, tmp_path):
-    from pagestream.streaming import ingest
+def _tables(spark, root):
+    return {n: collections.Counter(map(tuple, ingest.keyed_table(spark, root, n).collect())) for n in ingest.KEYED_TABLES}
+
+
+def _compact(spark, root):
+    return {
+        n: collections.Counter(map(tuple, ingest.compact_keyed_table(spark, root, n).collect()))
+        for n in ingest.KEYED_TABLES
+    }
+
 
+def test_compaction_between_batches_and_replays_changes_no_row(spark, small_dir, tmp_path):
     session.prepare(spark)
-    root = str(tmp_path / "tables")
     messages = tables.feed_messages(spark, small_dir)
-    half = messages.filter("offset % 2 = 0")
-    ingest.FanOutBatch(root)(half, 0)
-    ingest.FanOutBatch(root)(messages, 1)
-    for name in ingest.KEYED_TABLES:
-        view = ingest.keyed_table(spark, root, name)
-        compacted = ingest.compact_keyed_table(spark, root, name, str(tmp_path / f"{name}-compact"))
-        assert collections.Counter(map(tuple, view.collect())) == collections.Counter(map(tuple, compacted.collect()))
-    events = feed.feed_events(spark, small_dir)
-    assert _bag(ingest.keyed_table(spark, root, "user_dates")) == _bag(keyed.user_dates(events))
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    ingest.FanOutBatch(whole)(messages, 0)
+    expected = _tables(spark, whole)
+    # The newer half comes first, so that older writes must not win later.
+    newer, older = messages.filter("offset % 2 = 1"), messages.filter("offset % 2 = 0")
+    batch = ingest.FanOutBatch(parts)
+    batch(newer, 0)
+    _compact(spark, parts)
+    batch(older, 1)
+    assert _tables(spark, parts) == expected
+    assert _compact(spark, parts) == expected
+    batch(newer, 0)
+    batch(older, 1)
+    assert _tables(spark, parts) == expected
+    assert _compact(spark, parts) == expected
+    last_base = ingest.read_table(spark, str(tmp_path / "parts/user_dates_base"), "batch_id BIGINT").distinct().collect()
+    assert sorted(r[0] for r in last_base) == [0, 1]
+    rows, merged = ingest._base_and_deltas(spark, parts, "user_dates")
+    files = {r[0] for r in rows.select(F.input_file_name()).distinct().collect()}
+    assert merged == 1 and files and all("user_dates_base/" in f for f in files)
