@@ -67,18 +67,20 @@ def _anchors(block: Block) -> tuple[np.ndarray, ...]:
 
 
 def _sampled(documents: DataFrame) -> DataFrame:
-    """``anchor``, ``around``, ``doc_id`` and ``place`` (start * 256 + count) of all anchors."""
+    """``anchor``, ``around``, ``doc_id``, ``version`` and ``place`` (start * 256 + count) of all anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 rows, anchor, around, start, counts = _anchors(block)
+                own = pa.array(rows + block.first)
+                ids = batch.column("doc_id").take(own), batch.column("version").take(own)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(around), batch.column("doc_id").take(pa.array(rows + block.first)), pa.array(start * 256 + counts)],
-                    names=["anchor", "around", "doc_id", "place"],
+                    [pa.array(anchor), pa.array(around), *ids, pa.array(start * 256 + counts)],
+                    names=["anchor", "around", "doc_id", "version", "place"],
                 )
 
-    return documents.mapInArrow(run, "anchor long, around long, doc_id long, place long")
+    return documents.mapInArrow(run, "anchor long, around long, doc_id long, version long, place long")
 
 
 def _repeated(anchors: DataFrame) -> DataFrame:
@@ -105,14 +107,14 @@ def _repeated(anchors: DataFrame) -> DataFrame:
             if chosen.any():
                 kept = rows[:, chosen]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(kept[0]), pa.array(kept[2]), pa.array(kept[3]), pa.array(np.full(kept.shape[1], flag))],
-                    names=["anchor", "doc_id", "place", "whole"],
+                    [pa.array(kept[i]) for i in (0, 2, 3, 4)] + [pa.array(np.full(kept.shape[1], flag))],
+                    names=["anchor", "doc_id", "version", "place", "whole"],
                 )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = np.zeros((4, 0), np.int64), None
+        held, before = np.zeros((5, 0), np.int64), None
         for batch in batches:
-            rows = np.concatenate([held, np.stack([batch.column(i).to_numpy() for i in range(4)])], 1)
+            rows = np.concatenate([held, np.stack([batch.column(i).to_numpy() for i in range(5)])], 1)
             last = int(np.searchsorted(rows[0], rows[0, -1]))
             if rows.shape[1] - last > _HELD_ROWS:
                 # all but the last row, which comes again with the next ones
@@ -127,7 +129,7 @@ def _repeated(anchors: DataFrame) -> DataFrame:
             yield from judge(held, before, False)
 
     ordered = anchors.repartition("anchor").sortWithinPartitions("anchor", "around")
-    return ordered.mapInArrow(run, "anchor long, doc_id long, place long, whole boolean")
+    return ordered.mapInArrow(run, "anchor long, doc_id long, version long, place long, whole boolean")
 
 
 def _surroundings(documents: DataFrame, unclear: DataFrame) -> DataFrame:
@@ -135,27 +137,30 @@ def _surroundings(documents: DataFrame, unclear: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, int, bytes]] = []
-            for doc_id, text, anchors in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("anchors").to_pylist()):
+            found: list[tuple[int, int, int, int, bytes]] = []
+            ids = batch.column("doc_id").to_pylist(), batch.column("version").to_pylist()
+            for doc_id, version, text, anchors in zip(*ids, batch.column("text"), batch.column("anchors").to_pylist()):
                 data = text.as_buffer().to_pybytes()
                 for a in anchors:
                     start, count = divmod(a["place"], 256)
-                    found.append((a["anchor"], doc_id, a["place"], data[start : start + count + REPEAT_BYTES - 1]))
-            columns = list(zip(*found)) or [()] * 4
-            types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "doc_id", "place", "data"])
+                    found.append((a["anchor"], doc_id, version, a["place"], data[start : start + count + REPEAT_BYTES - 1]))
+            columns = list(zip(*found)) or [()] * 5
+            types = *[pa.int64()] * 4, pa.binary()
+            names = ["anchor", "doc_id", "version", "place", "data"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    lists = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("anchors"))
-    rows = documents.join(lists.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "anchors")
-    return rows.mapInArrow(run, "anchor long, doc_id long, place long, data binary")
+    lists = unclear.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("anchors"))
+    rows = documents.join(lists.hint("shuffle_hash"), ["doc_id", "version"]).select("doc_id", "version", "text", "anchors")
+    return rows.mapInArrow(run, "anchor long, doc_id long, version long, place long, data binary")
 
 
 def _induced(surroundings: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of the bytes that repeated strings cover."""
+    """``doc_id``, ``version``, ``start`` and ``end`` of the bytes that repeated strings cover."""
 
     def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
-        doc_id, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
+        doc_id, version, place = (table[c].to_numpy() for c in ("doc_id", "version", "place"))
+        names = ["doc_id", "version", "start", "end"]
         pieces = [np.frombuffer(d.as_buffer(), np.uint8) for d in table["data"].combine_chunks()]
         sizes = np.array([len(p) for p in pieces])
         counts = sizes - REPEAT_BYTES + 1
@@ -171,13 +176,13 @@ def _induced(surroundings: DataFrame) -> DataFrame:
         again[order[:-1][same]] = True
         chosen = np.flatnonzero(again)
         if not len(chosen):
-            return pa.RecordBatch.from_pydict({c: pa.array([], pa.int64()) for c in ("doc_id", "start", "end")})
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names=names)
         new = np.concatenate([[True], (np.diff(chosen) != 1) | (np.diff(own[chosen]) != 0)])
         first = chosen[new]
         last = chosen[np.append(np.flatnonzero(new)[1:] - 1, len(chosen) - 1)]
         base = place[own[first]] // 256
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc_id[own[first]]), pa.array(base + lag[first]), pa.array(base + lag[last] + REPEAT_BYTES)], names=["doc_id", "start", "end"]
+            [pa.array(c) for c in (doc_id[own[first]], version[own[first]], base + lag[first], base + lag[last] + REPEAT_BYTES)], names=names
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +200,7 @@ def _induced(surroundings: DataFrame) -> DataFrame:
             yield compare(held)
 
     ordered = surroundings.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(run, "doc_id long, start long, end long")
+    return ordered.mapInArrow(run, "doc_id long, version long, start long, end long")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -204,16 +209,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed)
     and ``kept``, the other bytes joined.  Repeats never cross documents; they
     count within one, also where they overlap, and all are found in the text as
-    given.  A null text is empty.  ``doc_id`` must be a number that no other
-    row has; rows without one are left out.
+    given.  A null text is empty.  ``doc_id`` must be a number; rows without one
+    are left out, and rows that share one are each a document of their own.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # tells the texts of rows that share an id apart
+    texts = texts.withColumn("version", F.hash("text").cast("long"))
     found = written(_repeated(_sampled(texts)), "repeated_anchors")
-    data = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
+    data = texts.withColumn("text", F.col("text").cast("binary"))
     start = F.expr("place div 256")
-    whole = found.where("whole").select("doc_id", start.alias("start"), (start + F.col("place") % 256 + REPEAT_BYTES - 1).alias("end"))
+    whole = found.where("whole").select("doc_id", "version", start.alias("start"), (start + F.col("place") % 256 + REPEAT_BYTES - 1).alias("end"))
     covered = whole.union(_induced(_surroundings(data, found.where("not whole"))))
-    spans = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = covered.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +241,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    rows = data.join(spans.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "spans")
+    rows = data.join(spans.hint("shuffle_hash"), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

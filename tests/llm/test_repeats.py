@@ -37,5 +37,12 @@ def test_removal_equals_brute_force(make_documents, monkeypatch, held_rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_removal(rows)
 
 
+def test_rows_with_one_id_are_separate_documents(make_documents, words):
+    passage = words(80)
+    texts = [words(90) + passage, passage + words(10), "short", "short", None, words(200), passage[:250], words(60) * 2]
+    found = repeats.without_repeats(make_documents([(7, t) for t in texts])).collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(brute_removal(list(enumerate(texts))).values())
+
+
 def test_empty_table(make_documents):
     assert repeats.without_repeats(make_documents([])).count() == 0
