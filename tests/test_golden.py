@@ -11,8 +11,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pagestream import session
+from pagestream import schemas, session
+from pagestream.operators import events as sources
 from pagestream.operators import history, keyed, lookups, reports
+from pagestream.plans.reports import BUFFER_ORDER
 
 EVENTS = [
     # offset, time, domain, page_id, title, user name, user id, bot
@@ -174,3 +176,93 @@ def test_duplicating_rows_doubles_counts_and_keeps_tables(events):
     assert a == {k: 2 * v for k, v in b.items()}
     assert keyed.user_pages(doubled).count() == keyed.user_pages(events).count()
     assert lookups.domain_page_count(doubled, "en").collect()[0][0] == 5
+
+
+def _rows(df, *columns):
+    return sorted(tuple(r[c] for c in columns) for r in df.collect())
+
+
+def test_volumes_by_domain_and_user(events):
+    assert _rows(history.domain_page_counts(events), "domain", "page_count") == [("de", 3), ("en", 5), ("uk", 1)]
+    assert _rows(history.user_page_counts(events), "user_id", "page_count") == [(0, 2), (10, 4), (20, 2), (21, 1), (30, 1)]
+    assert _rows(history.bot_share_by_domain(events), "domain", "creations", "bot_creations", "bot_share") == [
+        ("de", 3, 2, 2 / 3), ("en", 7, 2, 2 / 7), ("uk", 1, 0, 0.0)]
+    assert _rows(history.daily_domain_counts(events), "event_date", "domain", "creations", "pages", "users") == [
+        (dt.date(2024, 1, 1), "de", 3, 3, 2), (dt.date(2024, 1, 1), "en", 7, 5, 4), (dt.date(2024, 1, 1), "uk", 1, 1, 1)]
+    assert _rows(history.user_activity_span(events), "user_id", "first_dt", "last_dt", "creations", "domains") == [
+        (0, _t("08:00:00"), _t("08:05:00"), 2, 2),
+        (10, _t("04:59:59"), _t("12:00:00"), 4, 2),
+        (20, _t("05:30:00"), _t("11:00:00"), 2, 1),
+        (21, _t("06:10:00"), _t("06:10:00"), 2, 1),
+        (30, _t("10:15:00"), _t("10:15:00"), 1, 1),
+    ]
+
+
+def test_volumes_by_hour(events):
+    users = {r["hour_start"].hour: (r["users"], r["bots"]) for r in history.hourly_active_users(events).collect()}
+    assert users == {4: (1, 0), 5: (2, 1), 6: (1, 1), 8: (2, 0), 10: (2, 0), 11: (1, 1), 12: (1, 0)}
+    amounts = {(r["hour_start"].hour, r["domain"]): r["amount"] for r in history.hourly_domain_counts_all_hours(events).collect()}
+    assert amounts == {
+        (4, "en"): 1, (5, "en"): 1, (5, "de"): 1, (6, "en"): 2, (8, "en"): 1, (8, "de"): 1,
+        (10, "en"): 1, (10, "uk"): 1, (11, "de"): 1, (12, "en"): 1}
+
+
+def test_arrival_delays(events):
+    # one of the two events of 06:10 arrives as its hour closes, the other a second earlier
+    arrived = F.when(F.col("offset") == 4, F.lit(_t("08:00:00"))).when(F.col("offset") == 5, F.lit(_t("07:59:59")))
+    delayed = events.withColumn("arrived", F.coalesce(arrived, F.col("arrived")))
+    assert _rows(history.late_arrivals(delayed), "partition", "offset", "dt", "arrived", "domain", "delay_seconds") == [
+        (0, 4, _t("06:10:00"), _t("08:00:00"), "en", 6600)]
+    lag = {r["hour_start"].hour: (r["events"], r["late"], r["max_delay_seconds"]) for r in history.arrival_lag_by_hour(delayed).collect()}
+    assert lag == {4: (1, 0, 1), 5: (2, 0, 1), 6: (2, 1, 6600), 8: (2, 0, 1), 10: (2, 0, 1), 11: (1, 0, 1), 12: (1, 0, 1)}
+
+
+def test_recent_events_leave_with_their_hour(events):
+    assert [o for o, in _rows(reports.recent_events(events, AS_OF), "offset")] == list(range(2, 11))
+    # the ninth event arrives at 11:00:00, too late for that refresh
+    assert [o for o, in _rows(reports.recent_events(events, "2024-01-01 11:00:00"), "offset")] == list(range(1, 9))
+
+
+@pytest.fixture(scope="module")
+def buffered(spark):
+    # Made-up buffer rows: a repeated one, both window edges, and one with a bad user id.
+    rows = [
+        ("04:59:59", "en", "Early", "Ann", "10", "False"),
+        ("05:00:00", "en", "Bread", "Ann", "10", "False"),
+        ("05:00:00", "en", "Bread", "Ann", "10", "False"),
+        ("05:20:00.5", "en", "Salt", "BotA", "20", "True"),
+        ("06:00:00", "en", "Bad", "Ann", "x", "False"),
+        ("10:59:59", "de", "Brot", "Ann", "11", "False"),
+        ("11:00:00", "de", "Late", "Ann", "10", "False"),
+    ]
+    return sources.buffer_events(spark.createDataFrame([(f"2024-01-01 {t}", *rest, None) for t, *rest in rows], schemas.BUFFER_ROW))
+
+
+def test_reports_from_the_buffer(buffered):
+    counts = {(r["time_start"].hour, r["domain"]): r["amount"] for r in reports.hourly_domain_counts(buffered, AS_OF).collect()}
+    assert counts == {(5, "en"): 3, (10, "de"): 1}
+    users = reports.top_users(buffered, AS_OF, order=BUFFER_ORDER).collect()
+    assert [(r["user_name"], r["user_id"], r["amount"], r["titles"]) for r in users] == [
+        ("Ann", 10, 3, ["Bread", "Bread", "Brot"]), ("BotA", 20, 1, ["Salt"])]
+
+
+def test_union_keeps_every_row_of_each_source(events, buffered):
+    union = sources.union_sources(events, events.filter("offset <= 2"), buffered)
+    assert _rows(union.groupBy("source").count(), "source", "count") == [("buffer", 6), ("capture", 2), ("topic", 11)]
+    assert _rows(union.filter("page_id is null and uri is null").groupBy("source").count(), "source", "count") == [("buffer", 6)]
+    assert _rows(union.filter("source = 'capture'"), "dt", "domain", "page_id", "page_title", "uri", "user_name", "user_id", "is_bot") == [
+        (_t("04:59:59"), "en", 1, "Old", "en/Old", "Ann", 10, False), (_t("05:00:00"), "en", 2, "Edge", "en/Edge", "Ann", 10, False)]
+
+
+def test_renamed_user_keys(spark, events):
+    legacy = spark.createDataFrame(
+        [
+            (10, "Ann", "en/Old", _t("04:59:59")),
+            (10, "Anna", "en/Edge", _t("05:00:00")),
+            (20, None, "de/Rand", _t("05:30:00")),
+            (99, "Gone", "en/Gone", _t("05:00:00")),
+        ],
+        "user_id INT, user_name STRING, uri STRING, dt TIMESTAMP",
+    )
+    assert _rows(keyed.renamed_user_keys(legacy, events), "user_id", "dt", "uri", "legacy_name", "feed_name") == [
+        (10, _t("05:00:00"), "en/Edge", "Anna", "Ann"), (20, _t("05:30:00"), "de/Rand", None, "BotA")]
