@@ -3,16 +3,19 @@
 Texts are brought to templates: lower-case words, with numbers, names and units
 replaced by a placeholder of their type.  Windows of five template words are
 joined by hash with those of the benchmark.  A document holds a question if it
-has most of the question's windows and the values in its placeholders follow
-from the question's, the same value always standing for the same one.
+has most of the question's windows and, in some passage laid beside the
+question, the same value always stands for the same one.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +91,8 @@ def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words[kept], joined, before[row_words]
 
 
-def _windows(block: Block, wanted: np.ndarray | None) -> Iterator[tuple[int, int, list[int]]]:
-    """Row, hash and placeholder values of the windows, those with a bit in ``wanted`` if given.
+def _windows(block: Block, wanted: np.ndarray | None) -> Iterator[tuple[int, int, int, list[int]]]:
+    """Row, hash, place in the row and placeholder values of the windows, those with a bit in ``wanted`` if given.
 
     Windows that are all placeholders say nothing and are left out.
     """
@@ -98,11 +101,12 @@ def _windows(block: Block, wanted: np.ndarray | None) -> Iterator[tuple[int, int
     chosen = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> _BIT_SHIFT])
     rows = np.searchsorted(offsets, chosen, side="right") - 1
     for at, row in zip(chosen, rows):
-        start = row_words[row] + at - offsets[row]
+        place = int(at - offsets[row])
+        start = row_words[row] + place
         end = min(start + WINDOW_WORDS, row_words[row + 1])
         is_slot = words[start:end] <= _UNIT
         if not is_slot.all():
-            yield block.first + int(row), int(hashes[at].astype(np.int64)), values[start:end][is_slot].astype(np.int64).tolist()
+            yield block.first + int(row), int(hashes[at].astype(np.int64)), place, values[start:end][is_slot].astype(np.int64).tolist()
 
 
 _BITS = 24
@@ -110,23 +114,28 @@ _BIT_SHIFT = np.uint64(64 - _BITS)
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``window`` (hash) and ``slots`` of the windows of ``id`` and ``text``.
+    """``id``, ``window`` (hash), ``place`` and ``slots`` of the windows of ``id`` and ``text``.
 
     A text shorter than a window is one window; an empty or null text has none.
+    Places count words, from a number of each text's own, so that different
+    texts of one id lie far apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 found = list(_windows(block, wanted))
-                rows, hashes, slots = zip(*found) if found else ((), (), ())
+                rows, hashes, places, slots = zip(*found) if found else ((), (), (), ())
+                own = pa.array(rows, pa.int64())
+                place = pc.add(batch.column("first").take(own), pa.array(places, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64()), pa.array(slots, pa.list_(pa.int64()))],
-                    names=["id", "window", "slots"],
+                    [batch.column("id").take(own), pa.array(hashes, pa.int64()), place, pa.array(slots, pa.list_(pa.int64()))],
+                    names=["id", "window", "place", "slots"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, window long, slots array<long>")
+    texts = texts.withColumn("first", F.shiftright(F.xxhash64("text"), 2))
+    return texts.mapInArrow(run, f"id {kind}, window long, place long, slots array<long>")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -143,33 +152,70 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return flags
 
 
+def follows(asked: list[dict], found: list[dict]) -> bool:
+    """Whether some passage has a question's windows with values that follow from the question's.
+
+    Both lists hold ``window``, ``place`` and ``slots``.  The question is laid
+    beside the document wherever a window of theirs meets, and each of its
+    windows takes the nearest equal one.  Either most windows must agree on
+    what each value stands for, or few values may stand for several.
+    """
+    places: dict[int, dict[int, list[int]]] = {}
+    for w in found:
+        places.setdefault(w["window"], {})[w["place"]] = w["slots"]
+    ordered = {window: sorted(own) for window, own in places.items()}
+    windows = len({w["window"] for w in asked})
+    asked = [w for w in asked if w["window"] in places]
+    reach = max(w["place"] for w in asked) - min(w["place"] for w in asked) + WINDOW_WORDS
+    shifts = Counter(place - w["place"] for w in asked for place in ordered[w["window"]])
+    for shift, _ in shifts.most_common():
+        met = []
+        for w in asked:
+            own, at = ordered[w["window"]], w["place"] + shift
+            k = bisect_left(own, at)
+            nearest = min(own[max(0, k - 1) : k + 1], key=lambda place: abs(place - at))
+            met.append((w["window"], abs(nearest - at) < reach, list(zip(w["slots"], places[w["window"]][nearest]))))
+        votes = Counter(pair for _, near, pairs in met if near for pair in pairs)
+        meaning = {value: other for (value, other), _ in reversed(votes.most_common())}
+        agreeing = {window for window, near, pairs in met if near and all(meaning[value] == other for value, other in pairs)}
+        pairs = {pair for *_, own in met for pair in own}
+        if len(agreeing) >= LEAST_SHARE * windows or len(pairs) * LEAST_SHARE <= max(1, len({value for value, _ in pairs})):
+            return True
+    return False
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` of its windows, for each question that a document holds.
 
     Items without text or of placeholders only are never found; documents
     without an id are left out, and rows that share one count as one document.
     """
-    items = written(template_windows(benchmark.select(F.col("item_id").alias("id"), "text")), "benchmark_windows")
-    hits = template_windows(documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text"), _bitmap(items))
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("window").alias("windows"))
-    pairs = (
-        hits.dropDuplicates()
-        .withColumnsRenamed({"id": "doc_id", "slots": "found"})
-        .join(items.withColumnRenamed("id", "item_id").dropDuplicates(), "window")
-        .withColumn("slot", F.explode_outer(F.arrays_zip("slots", "found")))
+    items = written(template_windows(benchmark.select(F.col("item_id").alias("id"), "text")), "benchmark_windows").withColumnRenamed("id", "item_id")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    hits = written(template_windows(texts, _bitmap(items)), "document_windows").withColumnRenamed("id", "doc_id")
+    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    shared = (
+        hits.select("doc_id", "window")
+        .distinct()
+        .join(items.select("item_id", "window").distinct(), "window")
         .groupBy("doc_id", "item_id")
-        .agg(
-            F.count_distinct("window").alias("shared"),
-            F.count_distinct("slot.slots").alias("values"),
-            F.count_distinct("slot").alias("pairs"),
-        )
-    )
-    return (
-        pairs.join(sizes, "item_id")
+        .agg(F.count("window").alias("shared"))
+        .join(sizes, "item_id")
         .withColumn("share", F.col("shared") / F.col("windows"))
-        .where((F.col("share") >= LEAST_SHARE) & (F.col("pairs") * LEAST_SHARE <= F.greatest("values", F.lit(1))))
+        .where(F.col("share") >= LEAST_SHARE)
         .select("doc_id", "item_id", "share")
     )
+    window = F.collect_list(F.struct("window", "place", "slots"))
+    # questions are few beside documents
+    asked = F.broadcast(items.groupBy("item_id").agg(window.alias("asked")))
+    pairs = shared.join(hits.groupBy("doc_id").agg(window.alias("found")), "doc_id").join(asked, "item_id")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = zip(batch.column("asked"), batch.column("found"))
+            yield batch.select(["doc_id", "item_id", "share"]).filter(pa.array([follows(a.as_py(), f.as_py()) for a, f in lists], pa.bool_()))
+
+    return pairs.select("doc_id", "item_id", "share", "asked", "found").mapInArrow(check, shared.schema)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
