@@ -38,6 +38,10 @@ _DAY_OF_MONTH = r"(?P<d>\d\d?)(?P<th>st|nd|rd|th)?"
 # A date that can be read in two orders has the first.
 _DATES = [
     r"(?P<y>\d{4})(?P<by>[-/.])(?P<m>\d\d?)(?P=by)(?P<d>\d\d?)",
+    r"(?P<d>\d\d?)(?P<by>[-/.])(?P<m>\d\d?)(?P=by)(?P<y>\d{4}|\d\d)",
+    r"(?P<m>\d\d?)(?P<by>[-/.])(?P<d>\d\d?)(?P=by)(?P<y>\d{4}|\d\d)",
+    rf"{_DAY_OF_MONTH}(?:\.? | de | of |-)(?P<m>{_MONTH})(?:[.,]? | de |-)(?P<y>\d{{4}})",
+    rf"(?P<m>{_MONTH})\.? {_DAY_OF_MONTH},? (?P<y>\d{{4}})",
 ]
 _COUNTRY = r"(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
@@ -53,6 +57,8 @@ _VALUES = [
         ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}"),
         ("card", r"\d{4}([ -])\d{6}\1\d{4,5}"),
         ("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
+        *(("phone", rf"\+{_COUNTRY}(?:[ .()/-]{{0,2}}\d){{{n}}}") for n in (10, 9, 11, 8, 12, 7)),
+        ("phone", r"1?[2-9]\d{9}|0\d{9,10}"),
         *(("card", rf"\d(?:[ -]?\d){{{n - 1}}}") for n in (16, 15, 14, 13, 19, 18, 17)),
     ]
 ]
@@ -229,6 +235,10 @@ def pseudonymized(documents: DataFrame, key: bytes) -> DataFrame:
 
     Card numbers must have a valid check digit, dates must exist between 1900
     and 2099, and internet addresses must have parts up to 255; others stay.
+    Dates have the year first or last, with numbers or the English, Spanish,
+    French or German name of the month.  Phone numbers have a country code after
+    a plus sign, groups of 3, 3 and 4 digits, or 10 or 11 digits in one run.
+    A null text stays null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
