@@ -4,7 +4,8 @@ For each length of notice, texts are cut into overlapping windows so that any
 run of that length lies in one.  A window and a notice that share most of their
 five-word shingles agree in at least one of sixteen MinHash bands with a
 probability above 0.99; notices retrieved this way are then checked by the exact
-share of their shingles in the window.
+share of their shingles in the window.  Where notices of several licenses match
+one passage, such as two versions, the one with most shingles there counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,17 @@ from pyspark.sql import functions as F
 
 from pagestream.llm.tables import read_table
 
-# Notices by which texts state their license.
+
+def _gnu(kind: str, version: str) -> tuple[str, ...]:
+    name = f"GNU {kind}General Public License"
+    return (
+        f"This work is licensed under the {name}, version {version}.",
+        f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License",
+        f"you can redistribute it and/or modify it under the terms of the {name} version {version} as published by the Free Software Foundation",
+    )
+
+
+# Notices by which texts state their license; those without a version are for texts that name none.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -22,16 +33,42 @@ NOTICES = {
     ),
     "MIT": (
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "GPL": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",),
+    "GPL-2.0": _gnu("", "2"),
+    "GPL-3.0": _gnu("", "3"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "3"),
+    "AGPL-3.0": _gnu("Affero ", "3"),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "reserved": ("All rights reserved.",),
 }
+for _code, _name in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NOTICES[f"CC-{_code}-4.0"] = (
+        f"Licensed under CC {_code} 4.0.",
+        f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+    )
+_TAGS = "BSD-2-Clause BSD-3-Clause CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0".split()
+for _tag in [*(name for name in NOTICES if name not in ("GPL", "BSD", "reserved")), *_TAGS]:
+    NOTICES[_tag] = tuple(dict.fromkeys((*NOTICES.get(_tag, ()), f"SPDX-License-Identifier: {_tag}")))
 
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
@@ -78,29 +115,46 @@ def find_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NO
     lengths = sorted({len(words) for words in noted})
     telling = sorted({word for words in noted for word in words if len(word) >= TELLING_LETTERS})
     texts = documents.where(F.lower("text").rlike("|".join(telling))).select("doc_id", _words(F.col("text")).alias("words"))
-    # a window is a quarter longer than the notice, and starts that much after the last one
-    sizes = F.explode(F.array(*(F.struct(F.lit(n + n // 4).alias("length"), F.lit(n // 4 + 1).alias("step")) for n in lengths)))
+    # a window is a quarter longer than the notice, and starts that much after the last one; notices below a shingle need their own length
+    more = {n: n // 4 if n >= SHINGLE_WORDS else 0 for n in lengths}
+    sizes = F.explode(F.array(*(F.struct(F.lit(n + more[n]).alias("length"), F.lit(more[n] + 1).alias("step")) for n in lengths)))
     starts = F.explode(F.expr("sequence(1, greatest(size(words) - length + step, 1), step)"))
     marks = F.array(*(F.lit(w) for w in telling))
     windows = (
         texts.select("doc_id", "words", sizes.alias("size"))
         .select("doc_id", "words", "size.*")
         .select("doc_id", "length", "words", starts.alias("start"))
-        .select("doc_id", "length", F.expr("slice(words, start, length)").alias("words"))
+        .select("doc_id", "length", "start", F.expr("slice(words, start, length)").alias("words"))
         .where(F.arrays_overlap("words", marks))
-        .select("doc_id", "length", _shingles(F.col("words")).alias("found"))
+        .select("doc_id", "length", "start", _shingles(F.col("words")).alias("found"))
     )
     size = F.size("words")
+    longer = F.when(size >= SHINGLE_WORDS, F.floor(size / 4)).otherwise(0)
     wanted = known.select(
-        "license", "notice", "shingles", (size + F.floor(size / 4)).cast("int").alias("length"), F.explode(_bands(F.col("shingles"))).alias("key")
+        "license", "notice", "shingles", (size + longer).cast("int").alias("length"), F.explode(_bands(F.col("shingles"))).alias("key")
     )
-    return (
+    hits = (
         windows.withColumn("key", F.explode(_bands(F.col("found"))))
         .join(F.broadcast(wanted), ["length", "key"])  # a few rows per notice
-        .withColumn("share", F.size(F.array_intersect("found", "shingles")) / F.size("shingles"))
+        .withColumn("shared", F.array_intersect("found", "shingles"))
+        .withColumn("share", F.size("shared") / F.size("shingles"))
         .where(F.col("share") >= LEAST_SHARE)
-        .groupBy("doc_id", "license")
-        .agg(F.max("share").alias("share"))
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("license", "share", "start", (F.col("start") + F.col("length")).alias("end"), "shared")).alias("hits"))
+    )
+
+    def outdone(hit: Column) -> Column:
+        def better(other: Column) -> Column:
+            more = F.size(other.shared) - F.size(hit.shared)
+            same_place = (other.start < hit.end) & (hit.start < other.end) & F.arrays_overlap(other.shared, hit.shared)
+            return (other.license != hit.license) & ((more > 0) | ((more == 0) & (other.share > hit.share))) & same_place
+
+        return F.exists("hits", better)
+
+    return (
+        hits.select("doc_id", F.explode(F.filter("hits", lambda hit: ~outdone(hit))).alias("hit"))
+        .groupBy("doc_id", F.col("hit.license").alias("license"))
+        .agg(F.max("hit.share").alias("share"))
     )
 
 
