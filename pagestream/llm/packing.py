@@ -32,6 +32,8 @@ SEQUENCE_TOKENS = 1024
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 #: Id that follows each document.
 SEPARATOR_ID = 0
+#: Tokens that stand for themselves in a text and have no merge rank.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Documents of a source whose places are counted together.
 GROUP_ROWS = 20_000
 
@@ -42,7 +44,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
 def tokenized(documents: DataFrame, ranks_file: str) -> DataFrame:
@@ -61,7 +63,7 @@ def tokenized(documents: DataFrame, ranks_file: str) -> DataFrame:
                 part = batch.slice(start, 256)
                 counts, ids = [], []
                 for text in pc.fill_null(part.column("text"), ""):
-                    own = np.append(encoding.encode_to_numpy(text.as_py(), disallowed_special=()), SEPARATOR_ID)
+                    own = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), SEPARATOR_ID)
                     counts.append(len(own))
                     ids.append(own.astype("<u2").tobytes())
                 yield pa.RecordBatch.from_arrays(

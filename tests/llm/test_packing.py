@@ -16,7 +16,6 @@ def test_sequences_hold_every_token_once(make_documents, words, folder):
     rows = [(i, words(i * 3 % 400)) for i in range(200)] + [(300, None), (301, ""), (302, words(30_000)), (303, "<|endoftext|> naïve 漢字")]
     found = packing.pack(make_documents(rows), os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in rows:
         own = found[found.doc_id == doc_id].sort_values("start")
         ids = np.concatenate([np.frombuffer(i, "<u4") for i in own.ids])
