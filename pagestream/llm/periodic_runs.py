@@ -24,6 +24,8 @@ from pagestream.llm.text_arrays import Block, blocks, mix, prefix_hashes, span_h
 LEAST_WORDS = 24
 #: A run holds its period at least this often; the search relies on three.
 LEAST_PERIODS = 3
+#: Bytes of text searched at once; each takes about a hundred bytes of memory.
+BLOCK_BYTES = 256 << 10
 
 _FIELDS = ("start", "length", "period")
 _RUNS = pa.struct([(name, pa.int64()) for name in _FIELDS])
@@ -112,7 +114,7 @@ def without_loops(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
                 ids = batch.column("doc_id").slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays([ids, *_runs_of_block(block)], names=["doc_id", "runs", "text"])
 
