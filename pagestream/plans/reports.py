@@ -19,10 +19,12 @@ from pagestream.operators import requests as lookup_requests
 from pagestream.plans.feed import feed_events, stored_feed_events
 from pagestream.sources import tables
 from pagestream.streaming.batches import read_table
+from pagestream.streaming.changes import Changes
 
 AS_OF = "2024-03-08 12:00:00"
 FIRST_REFRESH = "2024-03-01 07:00:00"
 LAST_REFRESH = "2024-03-15 07:00:00"
+PREVIOUS_REFRESH = "2024-03-14 00:00:00"
 LOOKUP_USER_ID = 4242
 LOOKUP_DOMAIN = "commons.mediastore.example"
 LOOKUP_PAGE_ID = 1000005
@@ -125,6 +127,52 @@ def refresh_reports(
     return read_snapshots(spark, path)
 
 
+def refresh_changed_reports(spark: SparkSession, events: DataFrame, root: str, first_as_of: str, last_as_of: str) -> DataFrame:
+    """Refresh the stored reports that lack or whose hours got new events; returns the rows written.
+
+    ``events`` is a stored event table.  A report is found by the hours it
+    covers, and only the dates of those hours are read.  The store lies in
+    ``root``/snapshots.  Without new events or hours nothing is written.
+    """
+    path = os.path.join(root, "snapshots")
+    changes = Changes(os.path.join(root, "counted"), F.col("hour_start"))
+    changed = changes.find(events)
+    ages = F.sequence(F.lit(2), F.lit(reports.WINDOW_HOURS + 1))
+    touched = changed.select(F.col("period").cast("timestamp").alias("hour"), F.explode(ages).alias("age")).select(
+        (F.col("hour") + F.make_dt_interval(hours=F.col("age"))).alias("as_of")
+    )
+    hours = reports.refresh_hours(spark, first_as_of, last_as_of)
+    missing = hours.join(read_snapshots(spark, path), "as_of", "left_anti")
+    wanted = missing.unionByName(hours.join(touched, "as_of", "left_semi")).distinct()
+    times_wanted = [row[0] for row in wanted.select(reports.times.as_text(F.col("as_of"))).orderBy("as_of").collect()]
+    refreshed = spark.createDataFrame([(t,) for t in times_wanted], "as_of STRING").select(F.col("as_of").cast("timestamp"))
+    if times_wanted:
+        ends = (F.to_date(F.col("as_of") - reports.times.hours(age)) for age in (reports.WINDOW_HOURS + 1, 2))
+        days = refreshed.select(F.explode(F.array(*ends)).alias("day")).distinct().collect()
+        needed = events.filter(F.col("event_date").isin([row["day"] for row in days]))
+        snapshots = reports.report_snapshots(spark, needed, times_wanted[0], times_wanted[-1])
+        write_snapshots(snapshots.join(F.broadcast(refreshed), "as_of", "left_semi"), path)
+    if not changed.isEmpty():
+        changes.record(changed)
+    return read_snapshots(spark, path).join(F.broadcast(refreshed), "as_of", "left_semi").select("as_of", "rid", "response")
+
+
+def hourly_report_refresh_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    first_as_of: str = FIRST_REFRESH,
+    last_as_of: str = LAST_REFRESH,
+    refreshed_at: str = PREVIOUS_REFRESH,
+) -> DataFrame:
+    """Store the reports as a refresh at ``refreshed_at`` left them, then refresh what changed since."""
+    session.prepare(spark)
+    events = stored_feed_events(spark, data_dir, "hourly_report_refresh_incremental", REPORT_COLUMNS)
+    root = session.new_work_dir(spark, "report_store")
+    by_then = events.filter(F.col("arrived") < F.to_timestamp(F.lit(refreshed_at)))
+    refresh_changed_reports(spark, by_then, root, first_as_of, refreshed_at)
+    return refresh_changed_reports(spark, events, root, first_as_of, last_as_of)
+
+
 def _stored_refreshes(spark: SparkSession, data_dir: str, first_as_of: str, last_as_of: str) -> str:
     """Compute and store the reports of every refresh hour; returns their folder."""
     session.prepare(spark)

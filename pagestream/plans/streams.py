@@ -19,7 +19,7 @@ from pagestream.operators import events as ev
 from pagestream.plans import reports
 from pagestream.sources import tables
 from pagestream.sources import streams as sources
-from pagestream.streaming import event_time, ingest, publish, repair, windows
+from pagestream.streaming import event_time, ingest, publish, repair, report_buffer, windows
 from pagestream.streaming.batches import child
 
 
@@ -69,6 +69,17 @@ def run_hourly_refresh(
     return windows.snapshots(spark, root)
 
 
+def run_report_buffer(
+    spark: SparkSession, stream: DataFrame, root: str, partitions: tuple[int, ...] | None = None, ended: bool = False, **trigger
+) -> DataFrame:
+    """Keep the recent events of a topic stream, without writing reports; returns the ledger of the buffer."""
+    handler = windows.HourlyRefresh(root, partitions, with_reports=False)
+    _run(spark, stream, handler, root, **trigger)
+    if ended:
+        handler.end(spark)
+    return report_buffer.ledger(spark, root)
+
+
 #: Landed files that one micro-batch reads at most.
 FILES_PER_BATCH = 64
 
@@ -172,6 +183,12 @@ def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("as_of", "rid", "response")
 
 
+def evict_report_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events the reports' buffer held and dropped at each hour of the stream."""
+    root = session.new_work_dir(spark, "evict_report_buffer")
+    return run_report_buffer(spark, _feed_stream(spark, data_dir), root, topic_partitions(spark, data_dir), ended=True)
+
+
 def run_capture_publish(spark: SparkSession, lines: DataFrame, topic, root: str, **trigger) -> None:
     """Publish a stream of capture lines to ``topic`` (a file or Kafka topic)."""
     _run(spark, lines, publish.PublishBatch(topic, root), root, **trigger)

@@ -14,14 +14,14 @@ import os
 import duckdb
 import pytest
 
-from pagestream.plans import duckdb_sql, feed, history, keyed, reports, streams
+from pagestream.plans import duckdb_sql, feed, history, keyed, reports, streams, summaries
 
 ORDERED = {"pages_by_user", "page_by_id"}
 TABLES = ("feed_messages", "feed_captures", "buffer_rows", "legacy_user_dates", "lookup_requests")
 
 
 def job(name):
-    for module in (feed, keyed, reports, history, streams):
+    for module in (feed, keyed, reports, history, streams, summaries):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -35,7 +35,7 @@ def test_no_python_in_plans(spark, small_dir, job):
 
 def test_stored_table_prunes_dates_and_pushes_filters(spark, small_dir, tmp_path):
     session.prepare(spark)
-    stored = feed.stored_feed_events(spark, small_dir, "plan-test")
+    stored = feed.stored_feed_events(spark, small_dir, "plan-test", ["uri", *report_jobs.REPORT_COLUMNS])
     plan = _plan(reports.hourly_domain_counts(stored, "2024-03-08 12:00:00"))
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt" in plan
