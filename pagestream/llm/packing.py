@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,10 +42,28 @@ GROUP_ROWS = 20_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Longer white space would exceed the backtracking that the pattern is allowed.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
+    texts = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
+    spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # the last space belongs to the word that follows, if one does
+            ends = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+            end = run.end() if ends else run.end() - 1
+            parts += texts.encode_to_numpy(text[at : run.start()], allowed_special="all"), spaces.encode_to_numpy(text[run.start() : end])
+            at = end
+        return np.concatenate([*parts, texts.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def tokenized(documents: DataFrame, ranks_file: str) -> DataFrame:
@@ -57,13 +76,13 @@ def tokenized(documents: DataFrame, ranks_file: str) -> DataFrame:
         ranks = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        ids_of = encoder(ranks)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 counts, ids = [], []
                 for text in pc.fill_null(part.column("text"), ""):
-                    own = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), SEPARATOR_ID)
+                    own = np.append(ids_of(text.as_py()), SEPARATOR_ID)
                     counts.append(len(own))
                     ids.append(own.astype("<u2").tobytes())
                 yield pa.RecordBatch.from_arrays(

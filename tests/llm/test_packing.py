@@ -28,6 +28,18 @@ def test_sequences_hold_every_token_once(make_documents, words, folder):
     assert (found.offset == found.groupby("sequence_id").length.cumsum() - found.length).all()
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n"])
+def test_long_white_space_has_the_ids_of_the_vocabulary(folder, space):
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = packing.encoder(file.read())
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    long = space * (120_000 // len(space))
+    for text in (f"a{long}b", f"{long}<|endoftext|>{long}", f"x {long}", f"{long}\t9{long}\x1c."):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    # what the split pattern alone cannot take
+    assert len(encode(f"a{' ' * 2_000_000}b")) > 2
+
+
 def test_windows_keep_the_mixture(make_documents, words, folder):
     # ids that 5 divides have no source; they and each other source wait in queues of their own
     rows = [(i, words(200)) for i in range(1500)]
