@@ -19,7 +19,7 @@ from pagestream.operators import events as ev
 from pagestream.plans import reports
 from pagestream.sources import tables
 from pagestream.sources import streams as sources
-from pagestream.streaming import event_time, ingest, publish, repair, report_buffer, windows
+from pagestream.streaming import event_time, ingest, publish, redeliveries, repair, report_buffer, windows
 from pagestream.streaming.batches import child
 
 
@@ -80,6 +80,17 @@ def run_report_buffer(
     return report_buffer.ledger(spark, root)
 
 
+def run_ingest_once(
+    spark: SparkSession, stream: DataFrame, root: str, partitions: tuple[int, ...] | None = None, ended: bool = False, **trigger
+) -> DataFrame:
+    """Ingest a topic stream without its redeliveries into ``root``/page_creates; returns the table."""
+    handler = redeliveries.IngestOnceBatch(root, partitions)
+    _run(spark, stream, handler, root, **trigger)
+    if ended:
+        handler.end(spark)
+    return ingest.page_creates(spark, root)
+
+
 #: Landed files that one micro-batch reads at most.
 FILES_PER_BATCH = 64
 
@@ -101,6 +112,13 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*schemas.FEED_EVENT_COLUMNS, "event_date")
 
 
+def ingest_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into page_creates, each event once; returns page_creates."""
+    root = session.new_work_dir(spark, "ingest_without_redeliveries")
+    stored = run_ingest_once(spark, _feed_stream(spark, data_dir), root, topic_partitions(spark, data_dir), ended=True)
+    return stored.select(*schemas.FEED_EVENT_COLUMNS, "event_date")
+
+
 def fan_out_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the four keyed tables; returns each table's size."""
     root = session.new_work_dir(spark, "fan_out_keyed_tables")

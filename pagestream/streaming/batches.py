@@ -36,6 +36,69 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def batch_order(batch_id):
+    """Place of a batch among all, where ``-n - 2`` stands for the end of input after batch ``n``."""
+    if isinstance(batch_id, int):
+        return 2 * batch_id if batch_id >= 0 else 2 * (-batch_id - 2) + 1
+    return F.when(batch_id >= 0, 2 * batch_id).otherwise(2 * (-batch_id - 2) + 1)
+
+
+class ReplacedTable:
+    """State of a stream that some batches replace as a whole, so that it stays small.
+
+    The table lies in one of two folders.  To replace it, the new rows are
+    written to the other folder, a marker makes that one current, and the old
+    one is emptied.  The marker is written last, so a batch that runs again
+    either finds the old folder whole or has nothing left to do.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.folders = [f"{path}_0", f"{path}_1"]
+        self.markers = f"{path}_changes"
+        self.schema = f"{schema}, batch_id BIGINT"
+
+    def _markers(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self.markers, "folder INT, batch_id BIGINT")
+
+    def _current(self, spark: SparkSession, before: int | None = None) -> int:
+        """The folder in use, as the given batch found it or as it is now."""
+        markers, order = self._markers(spark), batch_order(F.col("batch_id"))
+        if before is not None:
+            markers = markers.filter(order < batch_order(before))
+        return markers.agg(F.max_by("folder", order)).first()[0] or 0
+
+    def was_replaced_by(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether this batch has replaced the table; empties what it may have left."""
+        if self._markers(spark).filter(F.col("batch_id") == batch_id).isEmpty():
+            return False
+        self._empty(spark, 1 - self._current(spark))
+        return True
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The rows there are now, or those that the given batch found."""
+        held = read_table(spark, self.folders[self._current(spark, before)], self.schema)
+        # a batch that was stopped may have added its rows already
+        return (held if before is None or before < 0 else held.filter(F.col("batch_id") < before)).drop("batch_id")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.folders[self._current(rows.sparkSession, batch_id)], batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows``, which may come from the table itself, its only content."""
+        spark = rows.sparkSession
+        current = self._current(spark, batch_id)
+        self._write(rows.withColumn("batch_id", F.lit(max(batch_id, -batch_id - 2)).cast("bigint")), 1 - current)
+        write_batch(spark.range(1).select(F.lit(1 - current).alias("folder")), self.markers, batch_id)
+        self._empty(spark, current)
+
+    def _write(self, rows: DataFrame, folder: int) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("batch_id").parquet(self.folders[folder])
+
+    def _empty(self, spark: SparkSession, folder: int) -> None:
+        self._write(spark.createDataFrame([], self.schema), folder)
+
+
 # Clock readings travel as UTC text with microseconds, never as Python
 # datetimes, which would pick up the machine's zone.
 CLOCK_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"

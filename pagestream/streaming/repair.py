@@ -21,8 +21,9 @@ BACKFILL_SCHEMA = (
 RELEASED_SCHEMA = "partition INT, offset BIGINT, batch_id BIGINT"
 
 
-def _next_load(stored: DataFrame) -> int:
-    return stored.agg(F.least(F.min("batch_id"), F.lit(0))).first()[0] - 1
+def _next_load(*tables: DataFrame) -> int:
+    """A load number that none of the tables has, so that no earlier load is overwritten."""
+    return min(table.agg(F.least(F.min("batch_id"), F.lit(0))).first()[0] for table in tables) - 1
 
 
 def missing_events(captured: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,10 +42,10 @@ def backfill_captures(spark: SparkSession, captured: DataFrame, root: str) -> Da
     the topic and arrival times stay null.
     """
     stored = ingest.page_creates(spark, root)
-    load = _next_load(stored)
+    backfills = child(root, "backfills")
+    load = _next_load(stored, read_table(spark, backfills, BACKFILL_SCHEMA))
     first, last = captured.agg(F.min("dt").cast("date"), F.max("dt").cast("date")).first()
     dates = stored.filter(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    backfills = child(root, "backfills")
     write_batch(missing_events(captured, dates), backfills, load)
     added = read_table(spark, backfills, BACKFILL_SCHEMA).filter(F.col("batch_id") == load).drop("batch_id")
     rows = added.select(
@@ -72,7 +73,7 @@ def replay_quarantine(spark: SparkSession, quarantined: DataFrame, root: str) ->
     none, and the next run finds them stored.
     """
     stored = ingest.page_creates(spark, root)
-    load = _next_load(stored)
+    load = _next_load(stored, read_table(spark, child(root, "released"), RELEASED_SCHEMA))
     waiting = still_quarantined(spark, quarantined, root).withColumn("partition", F.col("partition").cast("int"))
     accepted = ingest.stored_events(ev.decode_messages(waiting))
     new = accepted.join(stored.select("partition", "offset"), ["partition", "offset"], "left_anti")

@@ -55,6 +55,35 @@ def test_replay_moves_accepted_messages_once(spark, request, folder, tmp_path):
     assert ingest.page_creates(spark, root).count() == before + len(moved)
 
 
+def test_later_repairs_keep_what_earlier_ones_did(spark, odd_dir, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    before = _stored(spark, odd_dir, root)
+    quarantined = tables.quarantined_messages(spark, odd_dir).filter("value IS NOT NULL")
+    stored = ingest.page_creates(spark, root).select("partition", "offset")
+    known = quarantined.join(stored, ["partition", "offset"], "left_semi").select(quarantined.columns)
+    # the first replay finds its messages stored and only releases them
+    assert repair.replay_quarantine(spark, known, root).isEmpty()
+    moved = repair.replay_quarantine(spark, quarantined, root).count()
+    left = {tuple(r) for r in repair.still_quarantined(spark, quarantined, root).select("partition", "offset").collect()}
+    assert moved and not left & {tuple(r) for r in known.select("partition", "offset").collect()}
+
+    captured = ev.capture_events(tables.feed_captures(spark, odd_dir))
+    real = repair.write_batch
+
+    def stop_before_page_creates(rows, path, *rest):
+        if path.endswith("page_creates"):
+            raise InterruptedError("stopped for the test")
+        real(rows, path, *rest)
+
+    monkeypatch.setattr(repair, "write_batch", stop_before_page_creates)
+    with pytest.raises(InterruptedError):
+        repair.backfill_captures(spark, captured, root)
+    monkeypatch.setattr(repair, "write_batch", real)
+    added = repair.backfill_captures(spark, captured, root).count()
+    assert repair.backfill_captures(spark, captured, root).isEmpty()
+    assert added and ingest.page_creates(spark, root).count() == before + moved + added
+
+
 def _figures(rows):
     out = {}
     for r in rows:

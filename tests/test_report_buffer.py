@@ -9,6 +9,7 @@ from pagestream.operators import events as ev
 from pagestream.plans import streams
 from pagestream.sources import streams as sources
 from pagestream.sources import tables
+from pagestream.streaming import batches as batches_module
 from pagestream.streaming import windows
 from tests import brute
 
@@ -51,7 +52,7 @@ def stored_rows(spark, root):
 
 def test_stopped_and_repeated_batches_neither_revive_nor_recount(spark, small_dir, batches, tmp_path, monkeypatch):
     root = str(tmp_path)
-    buffer = streams.report_buffer.ReportBuffer
+    buffer = batches_module.ReplacedTable
     steps = {"_write": buffer._write, "_empty": buffer._empty}
 
     def stop(*_):
@@ -68,7 +69,7 @@ def test_stopped_and_repeated_batches_neither_revive_nor_recount(spark, small_di
     handler.end(spark)
     found = ledger(streams.report_buffer.ledger(spark, root))
     assert found == expected_ledger(spark, small_dir)
-    assert stored_rows(spark, root) == handler.buffer.events(spark).count() < found[max(found)][0] + 100
+    assert stored_rows(spark, root) == handler.buffer.table.rows(spark).count() < found[max(found)][0] + 100
 
 
 def test_batches_within_one_hour_add_up(spark, small_dir, tmp_path):
