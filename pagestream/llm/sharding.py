@@ -4,7 +4,8 @@ Language, source and text size are each cut into sixteen ranges of about
 equal row counts.  The Hilbert curve visits the resulting cells so that
 neighbours on the curve are close in every dimension; runs of the curve
 therefore hold few languages, few sources and a narrow band of sizes, and a
-reader's filter on any of them skips most files.
+reader's filter on any of them skips most files.  Languages and sources are
+looked up by their whole name, so they are ordered by a hash of it.
 """
 
 from __future__ import annotations
@@ -24,12 +25,6 @@ GROUP_ROWS = 20_000
 _AXES = ("x0", "x1", "x2")
 
 
-def _order_number(text: Column) -> Column:
-    """A number that orders strings as their first seven bytes do; null comes first."""
-    head = F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7))
-    return F.coalesce(F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long"), F.lit(-1))
-
-
 def _cells(rows: DataFrame) -> DataFrame:
     """Replace the measures in ``x0``, ``x1`` and ``x2`` by the number of their range."""
     count = 1 << CELL_BITS
@@ -81,8 +76,8 @@ def hilbert_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (bytes of the text plus one), ``text_crc32``,
     ``curve``, ``shard`` and ``slot``, the place in the shard.  Null texts count
-    as empty, null languages and sources sort first, repeated rows each get a
-    slot of their own, and an empty table has no shards.
+    as empty, null is a language and a source of its own, repeated rows each get
+    a slot of their own, and an empty table has no shards.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = written(
@@ -90,8 +85,8 @@ def hilbert_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            _order_number(F.col("lang")).alias("x0"),
-            _order_number(F.col("source")).alias("x1"),
+            F.xxhash64("lang").alias("x0"),
+            F.xxhash64("source").alias("x1"),
             F.octet_length(text).cast("long").alias("x2"),
         ),
         "shard_rows",

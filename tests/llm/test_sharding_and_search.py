@@ -13,6 +13,15 @@ def test_shards_are_even_and_slots_gapless(make_documents, words):
     assert sharding.hilbert_shards(make_documents([])).count() == 0
 
 
+def test_sources_with_one_beginning_lie_apart(spark, words):
+    rows = [(i, words(20 + i % 30), "en", f"https://www.site{i % 8}.example/") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = sharding.hilbert_shards(docs).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    # sources and sizes are both cut up, so a reader of one source skips about half of the shards
+    assert found.groupby("source").shard.nunique().mean() <= 8
+    assert found.groupby("shard").source.nunique().max() <= 5
+
+
 def test_hilbert_neighbours_touch(spark):
     cells = spark.range(4096).selectExpr("cast(id div 256 as int) x0", "cast(id div 16 % 16 as int) x1", "cast(id % 16 as int) x2")
     path = sharding.hilbert_index(cells).orderBy("curve").collect()
