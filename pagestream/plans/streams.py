@@ -19,7 +19,7 @@ from pagestream.operators import events as ev
 from pagestream.plans import reports
 from pagestream.sources import tables
 from pagestream.sources import streams as sources
-from pagestream.streaming import event_time, ingest, publish, redeliveries, repair, report_buffer, windows
+from pagestream.streaming import captures, event_time, ingest, publish, redeliveries, repair, report_buffer, windows
 from pagestream.streaming.batches import child
 
 
@@ -91,6 +91,29 @@ def run_ingest_once(
     return ingest.page_creates(spark, root)
 
 
+def run_captured_events(spark: SparkSession, lines: DataFrame, root: str, **trigger) -> DataFrame:
+    """Store the whole events of a stream of capture lines; returns all stored so far."""
+    _run(spark, lines, captures.CapturedEventsBatch(root), root, **trigger)
+    return captures.captured_events(spark, root)
+
+
+def run_unpublished_alerts(
+    spark: SparkSession,
+    messages: DataFrame,
+    lines: DataFrame,
+    root: str,
+    partitions: tuple[int, ...] | None = None,
+    ended: bool = False,
+    **trigger,
+) -> DataFrame:
+    """Watch a topic stream and a stream of capture lines; returns the events that the topic lacked in time."""
+    handler = captures.UnpublishedBatch(root, partitions)
+    _run(spark, captures.both_streams(messages, lines), handler, root, **trigger)
+    if ended:
+        handler.end(spark)
+    return captures.unpublished_events(spark, root)
+
+
 #: Landed files that one micro-batch reads at most.
 FILES_PER_BATCH = 64
 
@@ -223,6 +246,24 @@ def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("capture_id", "line_no", "value")
 
 
+def _capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return sources.capture_file_stream(spark, tables.table_path(data_dir, "feed_captures"))
+
+
+def resume_captured_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole feed events of the captures with their ids, repeats after a reconnect left out."""
+    root = session.new_work_dir(spark, "resume_captured_events")
+    return run_captured_events(spark, _capture_stream(spark, data_dir), root)
+
+
+def unpublished_capture_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured events that had not reached the topic an hour after they happened."""
+    root = session.new_work_dir(spark, "unpublished_capture_alerts")
+    messages, lines = _feed_stream(spark, data_dir), _capture_stream(spark, data_dir)
+    return run_unpublished_alerts(spark, messages, lines, root, topic_partitions(spark, data_dir), ended=True)
+
+
 def stream_event_time_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly creations per domain, closed by the event-time watermark."""
     root = session.new_work_dir(spark, "stream_event_time_domain_counts")
