@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagestream import session
 from pagestream.operators import keyed
-from pagestream.plans.feed import feed_events
+from pagestream.plans.feed import feed_events, stored_feed_events
 from pagestream.sources import tables
+from pagestream.streaming import lookup_tables
 
 
 def domains_and_articles_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,26 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every redelivered message with the position of the first copy of its value."""
     session.prepare(spark)
     return keyed.redelivered(tables.feed_messages(spark, data_dir))
+
+
+def uris_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    domain: str = "commons.mediastore.example",
+    user_id: int = 4242,
+    page_id: int = 1000005,
+    loaded_until: str = "2024-03-08",
+) -> DataFrame:
+    """Page addresses of one domain, one user and one page id, read from the bucketed lookup tables.
+
+    The tables are loaded up to a date, and then brought up to date.
+    """
+    events = stored_feed_events(spark, data_dir, "uris_by_key", ["domain", "user_id", "page_id", "uri"])
+    root = session.new_work_dir(spark, "lookup_tables")
+    out = None
+    for name, value in (("domains_and_articles", domain), ("user_pages", user_id), ("page_uris", page_id)):
+        for load in (events.filter(F.col("event_date") < F.lit(loaded_until).cast("date")), events):
+            lookup_tables.add_rows(spark, load, root, name)
+        found = lookup_tables.uris_of(spark, root, name, value).select(F.lit(name).alias("table_name"), "uri")
+        out = found if out is None else out.unionByName(found)
+    return out
