@@ -35,11 +35,12 @@ _MONTHS = [
 ]
 _MONTH = f"(?i:{'|'.join(sorted({name for names in _MONTHS for name in names}, key=len, reverse=True))})"
 _DAY_OF_MONTH = r"(?P<d>\d\d?)(?P<th>st|nd|rd|th)?"
-# A date that can be read in two orders has the first.
+# A date that can be read in two orders has the first.  Versions and sections are
+# written like dates with dots and a short year, so those are left alone.
 _DATES = [
     r"(?P<y>\d{4})(?P<by>[-/.])(?P<m>\d\d?)(?P=by)(?P<d>\d\d?)",
-    r"(?P<d>\d\d?)(?P<by>[-/.])(?P<m>\d\d?)(?P=by)(?P<y>\d{4}|\d\d)",
-    r"(?P<m>\d\d?)(?P<by>[-/.])(?P<d>\d\d?)(?P=by)(?P<y>\d{4}|\d\d)",
+    r"(?P<d>\d\d?)(?P<by>[-/.])(?P<m>\d\d?)(?P=by)(?P<y>\d{4}|(?<!\.)\d\d)",
+    r"(?P<m>\d\d?)(?P<by>[-/.])(?P<d>\d\d?)(?P=by)(?P<y>\d{4}|(?<!\.)\d\d)",
     rf"{_DAY_OF_MONTH}(?:\.? | de | of |-)(?P<m>{_MONTH})(?:[.,]? | de |-)(?P<y>\d{{4}})",
     rf"(?P<m>{_MONTH})\.? {_DAY_OF_MONTH},? (?P<y>\d{{4}})",
 ]
@@ -47,8 +48,9 @@ _COUNTRY = r"(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})
 
 # The kinds of value that can start at one place, the more certain first.  Cards
 # and phones beside other digits may end after any group, usual lengths first.
+# Ten digits in one run are a phone number, unless three zeros show a round count.
 _VALUES = [
-    (kind, re.compile(rf"(?:{pattern})(?!\w|\.\d)"))
+    (kind, re.compile(rf"(?:{pattern})(?!(?!T\d\d:)\w|\.\d)"))
     for kind, pattern in [
         ("address", r"\d{1,3}(?:\.\d{1,3}){3}"),
         *(("day", pattern) for pattern in _DATES),
@@ -58,7 +60,7 @@ _VALUES = [
         ("card", r"\d{4}([ -])\d{6}\1\d{4,5}"),
         ("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
         *(("phone", rf"\+{_COUNTRY}(?:[ .()/-]{{0,2}}\d){{{n}}}") for n in (10, 9, 11, 8, 12, 7)),
-        ("phone", r"1?[2-9]\d{9}|0\d{9,10}"),
+        ("phone", r"(?:1?[2-9]\d{9}|0\d{9,10})(?<!000)"),
         *(("card", rf"\d(?:[ -]?\d){{{n - 1}}}") for n in (16, 15, 14, 13, 19, 18, 17)),
     ]
 ]
@@ -238,6 +240,8 @@ def pseudonymized(documents: DataFrame, key: bytes) -> DataFrame:
     Dates have the year first or last, with numbers or the English, Spanish,
     French or German name of the month.  Phone numbers have a country code after
     a plus sign, groups of 3, 3 and 4 digits, or 10 or 11 digits in one run.
+    Version and section numbers and round counts stay.  Every row is replaced on
+    its own, so repeated rows stay alike; an empty table gives an empty one.
     A null text stays null.
     """
 
