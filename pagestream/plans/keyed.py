@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream import session
-from pagestream.operators import keyed
+from pagestream.operators import accounts, keyed
 from pagestream.plans.feed import feed_events, stored_feed_events
 from pagestream.sources import tables
 from pagestream.streaming import lookup_tables
@@ -72,6 +72,24 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.redelivered(tables.feed_messages(spark, data_dir))
 
 
+def _name_groups(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
+    carried = accounts.carried_names(tables.legacy_user_dates(spark, data_dir), events)
+    return accounts.name_groups(carried, session.new_work_dir(spark, "name_groups"))
+
+
+def user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user name with the account it belongs to, across renames and sites."""
+    return _name_groups(spark, data_dir, feed_events(spark, data_dir))
+
+
+def creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new page creators create pages again in later weeks."""
+    columns = ["domain", "user_id", "user_name", "dt", "uri", *keyed.FEED_WRITE_ORDER]
+    events = stored_feed_events(spark, data_dir, "creator_retention", columns)
+    merged = keyed.merge_user_dates(tables.legacy_user_dates(spark, data_dir), events)
+    return accounts.retention(merged, _name_groups(spark, data_dir, events))
+
+
 def uris_by_key(
     spark: SparkSession,
     data_dir: str,
