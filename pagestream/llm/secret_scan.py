@@ -127,10 +127,10 @@ def _matches(rule: Rule, order: int) -> Column:
     return F.aggregate(found, start, step, lambda state: state["spans"])
 
 
-def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
     """The rows with ``secrets``: kind, start and end of every match, by start.
 
-    Keeps all columns.  Matches of one kind do not overlap; starts and ends
+    Keeps all columns but one that is called like the new one, ``into``.  Matches of one kind do not overlap; starts and ends
     count code points, ends exclusive.  A null text has no secrets, and rows
     that share an id (or have none) are each searched by their own text.
     """
@@ -144,7 +144,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
         if rule.hint:
             asked = asked & F.col("text").rlike(rule.hint)
         spans.append(F.when(asked, _matches(rule, order)).otherwise(none))
-    return rows.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_found_id", "_kinds")
+    return rows.withColumn(into, F.array_sort(F.concat(*spans))).drop("_found_id", "_kinds")
 
 
 def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
@@ -152,7 +152,7 @@ def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     A column ``n_chars`` follows the new text.
     """
-    found = find_secrets(documents)
+    found = find_secrets(documents, into="_spans")
 
     def merge(spans: Column, span: Column) -> Column:
         last = F.element_at(spans, -1)
@@ -162,18 +162,18 @@ def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         return F.when(touches, F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))).otherwise(F.concat(spans, F.array(own)))
 
     head = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
-    found = found.withColumn("secrets", F.when(F.size("secrets") > 0, F.aggregate("secrets", head, merge)))
+    found = found.withColumn("_spans", F.when(F.size("_spans") > 0, F.aggregate("_spans", head, merge)))
     # between the end of one span and the start of the next
     gaps = F.transform(
-        "secrets",
+        "_spans",
         lambda s, i: F.substring(
-            F.col("text"), s["end"] + 1, F.coalesce(F.get(F.col("secrets"), i + 1)["start"], F.length("text")) - s["end"]
+            F.col("text"), s["end"] + 1, F.coalesce(F.get(F.col("_spans"), i + 1)["start"], F.length("text")) - s["end"]
         ),
     )
-    found = found.withColumn("text", F.when(F.col("secrets").isNotNull(), F.array_join(gaps, mark)).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(F.col("_spans").isNotNull(), F.array_join(gaps, mark)).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.when(F.col("secrets").isNotNull(), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+        found = found.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
     return found.select(*documents.columns)
 
 
