@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 
 from pagestream import session
@@ -78,7 +81,10 @@ def test_batches_within_one_hour_add_up(spark, small_dir, tmp_path):
     messages = tables.feed_messages(spark, small_dir).filter(hour)
     root = str(tmp_path / "root")
     inbox = str(tmp_path / "inbox")
-    messages.orderBy("timestamp").repartitionByRange(5, "timestamp").write.parquet(inbox)
+    messages.repartitionByRange(5, "timestamp").write.parquet(inbox)
+    for place, file in enumerate(sorted(glob.glob(f"{inbox}/*.parquet"))):
+        # files are read in the order in which they were written
+        os.utime(file, (1_700_000_000 + place * 10,) * 2)
     found = ledger(streams.run_report_buffer(spark, sources.feed_file_stream(spark, inbox, 1), root, ended=True))
     accepted = ev.feed_events(messages)
     ((hour, (held, dropped)),) = found.items()
