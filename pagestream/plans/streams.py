@@ -19,7 +19,7 @@ from pagestream.operators import events as ev
 from pagestream.plans import reports
 from pagestream.sources import tables
 from pagestream.sources import streams as sources
-from pagestream.streaming import captures, event_time, ingest, publish, redeliveries, repair, report_buffer, windows
+from pagestream.streaming import captures, erasure, event_time, ingest, publish, redeliveries, repair, report_buffer, windows
 from pagestream.streaming.batches import child
 
 
@@ -114,6 +114,8 @@ def run_unpublished_alerts(
     return captures.unpublished_events(spark, root)
 
 
+#: Users that the standard erasure names.
+ERASED_USERS = ("ArchiveSyncBot", "192.0.2.44")
 #: Landed files that one micro-batch reads at most.
 FILES_PER_BATCH = 64
 
@@ -159,6 +161,21 @@ def compact_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("table_name", "domain", "user_id", "page_id", "dt", "uri", "user_name")
 
 
+def erase_users(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ERASED_USERS) -> DataFrame:
+    """Store the topic's events, lookup tables and reports, then erase some users from all of them.
+
+    Returns the rows removed from and left in each table.
+    """
+    events_root, keyed_root, reports_root = (session.new_work_dir(spark, f"erase_users_{part}") for part in ("events", "lookups", "reports"))
+    stored = run_ingest(spark, _feed_stream(spark, data_dir), events_root)
+    _run(spark, _feed_stream(spark, data_dir), ingest.FanOutBatch(keyed_root), keyed_root)
+    reports.refresh_changed_reports(spark, stored, reports_root, reports.FIRST_REFRESH, reports.LAST_REFRESH)
+    removed = erasure.erase_users(spark, names, events_root, keyed_root)
+    stored = ingest.page_creates(spark, events_root)
+    reports.refresh_changed_reports(spark, stored, reports_root, reports.FIRST_REFRESH, reports.LAST_REFRESH)
+    return removed
+
+
 def backfill_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic, then add the captured events it lacks; returns those."""
     root = session.new_work_dir(spark, "backfill_from_captures")

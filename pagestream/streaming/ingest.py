@@ -24,6 +24,19 @@ PAGE_CREATES_SCHEMA = (
 QUARANTINE_SCHEMA = "partition INT, offset BIGINT, value BINARY, reason STRING, batch_id BIGINT"
 
 
+def erased_users(spark: SparkSession, root: str) -> DataFrame:
+    """The names of users whose creations must not be stored under ``root``."""
+    return read_table(spark, child(root, "erased_users"), "user_name STRING, batch_id BIGINT").select("user_name").distinct()
+
+
+def without_erased(events: DataFrame, root: str) -> DataFrame:
+    """The events of users that were not erased."""
+    names = erased_users(events.sparkSession, root)
+    if not names.inputFiles():
+        return events
+    return events.join(names, "user_name", "left_anti").select(events.columns)
+
+
 def stored_events(decoded: DataFrame) -> DataFrame:
     """Accepted rows in the stored layout, with their date partition."""
     return ev.accepted(decoded).withColumn("event_date", F.to_date("dt"))
@@ -38,20 +51,22 @@ class IngestBatch:
     """
 
     def __init__(self, root: str):
+        self.root = root
         self.page_creates = child(root, "page_creates")
         self.quarantine = child(root, "quarantine")
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         decoded = decode_batch(messages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(stored_events(decoded), self.page_creates, batch_id, ("event_date",))
+            write_batch(without_erased(stored_events(decoded), self.root), self.page_creates, batch_id, ("event_date",))
             write_batch(ev.rejected(decoded), self.quarantine, batch_id)
         finally:
             decoded.unpersist()
 
 
 def page_creates(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, child(root, "page_creates"), PAGE_CREATES_SCHEMA)
+    """The stored events.  An erasure may leave rows without content, which are none."""
+    return read_table(spark, child(root, "page_creates"), PAGE_CREATES_SCHEMA).filter("dt IS NOT NULL")
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +78,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 KEYED_TABLES = ("domains_and_articles", "user_pages", "page_uris", "user_dates")
-_DELTA_SCHEMAS = {
+DELTA_SCHEMAS = {
     "domains_and_articles": "domain STRING, uri STRING, batch_id BIGINT",
     "user_pages": "user_id BIGINT, uri STRING, batch_id BIGINT",
     "page_uris": "page_id BIGINT, uri STRING, batch_id BIGINT",
@@ -89,7 +104,7 @@ class FanOutBatch:
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         decoded = decode_batch(messages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = ev.accepted(decoded)
+            rows = without_erased(ev.accepted(decoded), self.root)
             deltas = {
                 "domains_and_articles": keyed.domains_and_articles(rows),
                 "user_pages": keyed.user_pages(rows),
@@ -102,34 +117,34 @@ class FanOutBatch:
             decoded.unpersist()
 
 
-def _base_path(root: str, name: str) -> str:
+def base_path(root: str, name: str) -> str:
     return child(root, f"{name}_base")
 
 
-def _base_and_deltas(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, int]:
+def base_and_deltas(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, int]:
     """The rows of the newest base and of all deltas after it, and the last batch in that base.
 
     A base carries the id of the last batch merged into it, so a replay of an
     older batch, whose delta it already holds, is not read again.
     """
-    deltas = read_table(spark, child(root, name), _DELTA_SCHEMAS[name])
-    bases = read_table(spark, _base_path(root, name), _DELTA_SCHEMAS[name])
+    deltas = read_table(spark, child(root, name), DELTA_SCHEMAS[name])
+    bases = read_table(spark, base_path(root, name), DELTA_SCHEMAS[name])
     merged = bases.agg(F.max("batch_id")).first()[0]
     if merged is None:
-        return deltas, -1
+        return deltas.filter("uri IS NOT NULL"), -1
     base = bases.filter(F.col("batch_id") == merged)
-    return base.unionByName(deltas.filter(F.col("batch_id") > merged)), merged
+    return base.unionByName(deltas.filter(F.col("batch_id") > merged)).filter("uri IS NOT NULL"), merged
 
 
-def _with_primary_key(rows: DataFrame, name: str) -> DataFrame:
+def with_primary_key(rows: DataFrame, name: str) -> DataFrame:
     rows = rows.drop("batch_id")
     return keyed.latest_user_dates(rows) if name == "user_dates" else rows.distinct()
 
 
 def keyed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current content of one keyed table, primary key applied."""
-    rows, _ = _base_and_deltas(spark, root, name)
-    return _with_primary_key(rows, name).drop("written")
+    rows, _ = base_and_deltas(spark, root, name)
+    return with_primary_key(rows, name).drop("written")
 
 
 def compact_keyed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -139,13 +154,13 @@ def compact_keyed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     before leaves the old base and the deltas in use.  Without new deltas
     nothing is written.  Returns the base.
     """
-    rows, merged = _base_and_deltas(spark, root, name)
+    rows, merged = base_and_deltas(spark, root, name)
     last = rows.agg(F.max("batch_id")).first()[0]
     if last is not None and last > merged:
-        write_batch(_with_primary_key(rows, name), _base_path(root, name), last)
+        write_batch(with_primary_key(rows, name), base_path(root, name), last)
         merged = last
-    bases = read_table(spark, _base_path(root, name), _DELTA_SCHEMAS[name])
-    return bases.filter(F.col("batch_id") == merged).drop("batch_id", "written")
+    bases = read_table(spark, base_path(root, name), DELTA_SCHEMAS[name])
+    return bases.filter((F.col("batch_id") == merged) & F.col("uri").isNotNull()).drop("batch_id", "written")
 
 
 def keyed_table_sizes(spark: SparkSession, root: str) -> DataFrame:

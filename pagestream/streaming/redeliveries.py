@@ -72,7 +72,7 @@ class IngestOnceBatch:
         try:
             events = ingest.stored_events(decoded).join(first_deliveries(past), ["partition", "offset"], "left_semi")
             # numbers below 0 are those of repairs
-            write_batch(events, self.tables.page_creates, batch_order(batch_id), ("event_date",))
+            write_batch(ingest.without_erased(events, self.tables.root), self.tables.page_creates, batch_order(batch_id), ("event_date",))
             write_batch(ev.rejected(decoded), self.tables.quarantine, batch_order(batch_id))
             latest = past.groupBy("digest").agg(F.max("timestamp").alias("timestamp"))
             remembered = latest.filter(F.col("timestamp") >= clock_time(after) - times.hours(REDELIVERED_WITHIN))

@@ -46,7 +46,7 @@ def backfill_captures(spark: SparkSession, captured: DataFrame, root: str) -> Da
     load = _next_load(stored, read_table(spark, backfills, BACKFILL_SCHEMA))
     first, last = captured.agg(F.min("dt").cast("date"), F.max("dt").cast("date")).first()
     dates = stored.filter(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    write_batch(missing_events(captured, dates), backfills, load)
+    write_batch(ingest.without_erased(missing_events(captured, dates), root), backfills, load)
     added = read_table(spark, backfills, BACKFILL_SCHEMA).filter(F.col("batch_id") == load).drop("batch_id")
     rows = added.select(
         F.lit(None).cast("int").alias("partition"),
@@ -77,6 +77,6 @@ def replay_quarantine(spark: SparkSession, quarantined: DataFrame, root: str) ->
     waiting = still_quarantined(spark, quarantined, root).withColumn("partition", F.col("partition").cast("int"))
     accepted = ingest.stored_events(ev.decode_messages(waiting))
     new = accepted.join(stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
-    write_batch(new, child(root, "page_creates"), load, ("event_date",))
+    write_batch(ingest.without_erased(new, root), child(root, "page_creates"), load, ("event_date",))
     write_batch(accepted.select("partition", "offset"), child(root, "released"), load)
     return ingest.page_creates(spark, root).filter(F.col("batch_id") == load).drop("batch_id")

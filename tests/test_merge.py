@@ -64,6 +64,6 @@ def test_compaction_between_batches_and_replays_changes_no_row(spark, small_dir,
     assert _compact(spark, parts) == expected
     last_base = ingest.read_table(spark, str(tmp_path / "parts/user_dates_base"), "batch_id BIGINT").distinct().collect()
     assert sorted(r[0] for r in last_base) == [0, 1]
-    rows, merged = ingest._base_and_deltas(spark, parts, "user_dates")
+    rows, merged = ingest.base_and_deltas(spark, parts, "user_dates")
     files = {r[0] for r in rows.select(F.input_file_name()).distinct().collect()}
     assert merged == 1 and files and all("user_dates_base/" in f for f in files)
