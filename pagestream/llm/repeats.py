@@ -25,6 +25,8 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 64
 #: Anchors of one text that are looked at together, unless they are more.
 _HELD_ROWS = 50_000
+#: Surroundings of one anchor that are compared in one task.
+CROWDED_ROWS = 4096
 
 _STARTS = REPEAT_BYTES - ANCHOR_BYTES + 1
 
@@ -154,53 +156,79 @@ def _surroundings(documents: DataFrame, unclear: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "anchor long, doc_id long, version long, place long, data binary")
 
 
+def _strings(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Row, hash and ``doc_id``, ``version`` and ``start`` of every string in some surroundings, in order."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    pieces = [np.frombuffer(d.as_buffer(), np.uint8) for d in table["data"].combine_chunks()]
+    sizes = np.array([len(p) for p in pieces])
+    counts = sizes - REPEAT_BYTES + 1
+    own = np.repeat(np.arange(len(sizes)), counts)
+    lag = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(sizes) - sizes)[own] + lag
+    hashes = span_hashes(prefix_hashes(np.concatenate(pieces)), at, at + REPEAT_BYTES)
+    doc_id, version, place = (table[c].to_numpy()[own] for c in ("doc_id", "version", "place"))
+    return own, hashes, {"doc_id": doc_id, "version": version, "start": place // 256 + lag}
+
+
 def _induced(surroundings: DataFrame) -> DataFrame:
-    """``doc_id``, ``version``, ``start`` and ``end`` of the bytes that repeated strings cover."""
-
-    def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        doc_id, version, place = (table[c].to_numpy() for c in ("doc_id", "version", "place"))
-        names = ["doc_id", "version", "start", "end"]
-        pieces = [np.frombuffer(d.as_buffer(), np.uint8) for d in table["data"].combine_chunks()]
-        sizes = np.array([len(p) for p in pieces])
-        counts = sizes - REPEAT_BYTES + 1
-        offsets = np.cumsum(sizes) - sizes
-        own = np.repeat(np.arange(len(sizes)), counts)
-        lag = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = offsets[own] + lag
-        hashes = span_hashes(prefix_hashes(np.concatenate(pieces)), at, at + REPEAT_BYTES)
+    """``doc_id``, ``version``, ``start`` and ``end`` of the bytes that repeated strings cover.
+
+    The strings around an anchor are compared in one task.  Where an anchor has
+    very many surroundings, as a short footer on many pages does, each string
+    becomes a row, and Spark finds those that occur again.
+    """
+
+    def spans(own: dict[str, np.ndarray], end: np.ndarray, string: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array(c) for c in own.values()), pa.array(end), string], names=[*own, "end", "string"])
+
+    def compare(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        own, hashes, places = _strings(batches)
         order = np.argsort(hashes)
         same = hashes[order][1:] == hashes[order][:-1]
         again = np.zeros(len(own), bool)
         again[order[1:][same]] = True
         again[order[:-1][same]] = True
         chosen = np.flatnonzero(again)
-        if not len(chosen):
-            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names=names)
-        new = np.concatenate([[True], (np.diff(chosen) != 1) | (np.diff(own[chosen]) != 0)])
-        first = chosen[new]
-        last = chosen[np.append(np.flatnonzero(new)[1:] - 1, len(chosen) - 1)]
-        base = place[own[first]] // 256
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (doc_id[own[first]], version[own[first]], base + lag[first], base + lag[last] + REPEAT_BYTES)], names=names
-        )
+        breaks = (np.diff(chosen) != 1) | (np.diff(own[chosen]) != 0)
+        first, last = chosen[np.append(True, breaks)[: len(chosen)]], chosen[np.append(breaks, True)[: len(chosen)]]
+        return spans({name: c[first] for name, c in places.items()}, places["start"][last] + REPEAT_BYTES, pa.nulls(len(first), pa.int64()))
+
+    def listed(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, hashes, places = _strings([batch])
+            yield spans(places, places["start"] + REPEAT_BYTES, pa.array(hashes.view(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        rows = 0
+        # whole groups to compare, and the group that may go on; ``crowded`` is the anchor of one that is listed
+        ended: list[pa.RecordBatch] = []
+        tail: list[pa.RecordBatch] = []
+        crowded = None
         for batch in batches:
             anchor = batch.column("anchor").to_numpy()
             last = int(np.searchsorted(anchor, anchor[-1]))
-            if held and held[-1].column("anchor")[-1].as_py() != anchor[-1] and rows + last >= 4096:
-                yield compare([*held, batch.slice(0, last)] if last else held)
-                held, rows, batch = [], 0, batch.slice(last)
-            held.append(batch)
-            rows += len(batch)
-        if held:
-            yield compare(held)
+            going_on = int(np.searchsorted(anchor, crowded, side="right")) if crowded is not None else 0
+            if going_on:
+                yield from listed([batch.slice(0, going_on)])
+            if tail and (last or tail[-1].column("anchor")[-1].as_py() != anchor[-1]):
+                ended, tail = ended + tail, []
+            if last > going_on:
+                ended.append(batch.slice(going_on, last - going_on))
+            if max(last, going_on) < len(batch):
+                tail.append(batch.slice(last))
+            if sum(map(len, tail)) > CROWDED_ROWS:
+                yield from listed(tail)
+                tail, crowded = [], anchor[-1]
+            if sum(map(len, ended)) >= CROWDED_ROWS:
+                yield compare(ended)
+                ended = []
+        if ended or tail:
+            yield compare(ended + tail)
 
     ordered = surroundings.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(run, "doc_id long, version long, start long, end long")
+    found = written(ordered.mapInArrow(run, "doc_id long, version long, start long, end long, string long"), "induced_spans")
+    strings = found.where("string is not null")
+    again = strings.groupBy("string").agg(F.count("*").alias("places")).where("places > 1")
+    return found.where("string is null").union(strings.join(again, "string", "left_semi").select(found.columns)).drop("string")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ def brute_removal(rows):
     return out
 
 
-@pytest.mark.parametrize("held_rows", [50_000, 3])
-def test_removal_equals_brute_force(make_documents, monkeypatch, held_rows):
+@pytest.mark.parametrize("held_rows, crowded_rows", [(50_000, 4096), (3, 4096), (50_000, 2)])
+def test_removal_equals_brute_force(make_documents, monkeypatch, held_rows, crowded_rows):
     monkeypatch.setattr(repeats, "_HELD_ROWS", held_rows)
+    monkeypatch.setattr(repeats, "CROWDED_ROWS", crowded_rows)
     source = random.Random(1)
 
     def text(count):
@@ -44,5 +45,14 @@ def test_rows_with_one_id_are_separate_documents(make_documents, words):
     assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(brute_removal(list(enumerate(texts))).values())
 
 
+def test_a_short_footer_on_many_pages(make_documents, words, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_ROWS", 50)
+    footer = " | Terms of use | Privacy | Contact us | About this site | All pages | Printable version | Help and imprint of the site"
+    rows = [(i, words(40) + footer + words(30)) for i in range(300)]
+    rows += [(300 + i, rows[i][1][60:] if i % 2 else words(10) + rows[i][1]) for i in range(20)]
+    found = repeats.without_repeats(make_documents(rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_removal(rows)
+
+
 def test_empty_table(make_documents):
     assert repeats.without_repeats(make_documents([])).count() == 0
