@@ -27,7 +27,10 @@ WINDOW_WORDS = 5
 #: Share of a question's windows that a document must have.
 LEAST_SHARE = 0.75
 
-NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million billion"
+NUMBER_WORDS = (
+    "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion trillion"
+)
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
     "mg g kg gram grams kilogram kilograms pound pounds ounce ounces ton tons ml l liter liters litre litres gallon gallons "
@@ -62,8 +65,9 @@ def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     """Template words of a block, the same with opening words as names, their own values, and how many precede each row.
 
     A number is a word that starts with a digit, or a number word; neighbouring
-    ones are one, so that ``1,000`` and ``7`` are alike.  A name is a
-    capitalised word inside a sentence; one that opens a sentence may be.
+    ones are one, so that ``1,000`` and ``7`` are alike, and so is a unit after
+    one, as in ``5 km`` and ``5km``.  A name is a capitalised word inside a
+    sentence; one that opens a sentence may be.  A name of several words is one.
     """
     starts, ends, row_words = word_spans(block, _SEPARATORS)
     if not len(starts):
@@ -83,7 +87,8 @@ def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     named = np.where(capitalised & (typed > _UNIT), _NAME, typed)
     words = np.where(inside, named, typed)
     repeated = np.zeros(len(words), bool)
-    repeated[1:] = number[1:] & number[:-1]
+    repeated[1:] = (number[1:] | (typed[1:] == _UNIT)) & number[:-1]
+    repeated[1:] |= inside[1:] & (named[1:] == _NAME) & (named[:-1] == _NAME)
     repeated[opening[opening < len(starts)]] = False
     kept = ~repeated
     before = np.concatenate([[0], np.cumsum(kept)])

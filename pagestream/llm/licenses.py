@@ -70,6 +70,24 @@ _TAGS = "BSD-2-Clause BSD-3-Clause CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL
 for _tag in [*(name for name in NOTICES if name not in ("GPL", "BSD", "reserved")), *_TAGS]:
     NOTICES[_tag] = tuple(dict.fromkeys((*NOTICES.get(_tag, ()), f"SPDX-License-Identifier: {_tag}")))
 
+# Short statements name a license in these ways.
+SHORT_NAMES = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "GPL-2.0": ("GNU GPL v2", "GPLv2"),
+    "GPL-3.0": ("GNU GPL v3", "GPLv3"),
+    "LGPL-3.0": ("GNU LGPL v3", "LGPLv3"),
+    "AGPL-3.0": ("GNU AGPL v3", "AGPLv3"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "MPL 2.0"),
+}
+_STATED = ("licensed under the", "released under the", "distributed under the", "under the terms of the", "license:")
+for _tag, _names in SHORT_NAMES.items():
+    _forms = [f"{_stated} {_name}" for _stated in _STATED for _name in _names] + [f"License: {_name.removesuffix(' License')}" for _name in _names]
+    NOTICES[_tag] = tuple(dict.fromkeys((*NOTICES[_tag], *_forms)))
+
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
 BANDS = 16
