@@ -57,6 +57,12 @@ def test_ranking_every_refresh_limits_before_the_shuffle(spark, small_dir):
     assert "SortAggregate" not in heavy
 
 
+def test_sessions_are_never_broadcast(spark, small_dir):
+    sessions = history.user_creation_sessions(spark, small_dir)
+    sessions.collect()
+    assert "BroadcastExchange" not in _plan(sessions)
+
+
 def test_work_root_is_the_checkpoint_dir(spark):
     root = session.work_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
