@@ -57,6 +57,11 @@ def test_ranking_every_refresh_limits_before_the_shuffle(spark, small_dir):
     assert "SortAggregate" not in heavy
 
 
+def test_users_of_every_refresh_are_added_up_in_many_tasks(spark, small_dir):
+    plan = _plan(report_jobs.top_users_all_windows(spark, small_dir))
+    assert f", {reports.RANK_TASKS}), REPARTITION_BY_NUM" in plan
+
+
 def test_sessions_are_never_broadcast(spark, small_dir):
     sessions = history.user_creation_sessions(spark, small_dir)
     sessions.collect()
