@@ -74,6 +74,9 @@ CASES = [
     ("bad dt text", _with("meta.dt", "yesterday").encode(), "bad_field"),
     ("dt without zone", _with("meta.dt", "2024-01-01T05:00:00").encode(), "bad_field"),
     ("impossible date", _with("meta.dt", "2024-02-30T05:00:00Z").encode(), "bad_field"),
+    ("hour 24", _with("meta.dt", "2024-02-29T24:00:00Z").encode(), "bad_field"),
+    ("second 60", _with("meta.dt", "2024-02-29T23:59:60Z").encode(), "bad_field"),
+    ("year 0", _with("meta.dt", "0000-02-29T05:00:00Z").encode(), "bad_field"),
     ("meta not object", _with("meta", "x").encode(), "bad_field"),
     ("title null", _with("page_title", None).encode(), "bad_field"),
 ]

@@ -22,6 +22,11 @@ def test_decoding_parses_each_message_once(spark, small_dir):
     assert "Generate explode" in plan
 
 
+def test_the_reject_reason_reads_the_typed_fields(spark, small_dir):
+    plan = _plan(feed.decode_feed_messages(spark, small_dir))
+    assert plan.count("RLIKE(variant_get(") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [feed.decode_feed_messages, report_jobs.top_users, report_jobs.top_users_all_windows,

@@ -101,6 +101,19 @@ def test_ingest_replayed_batch_writes_once(spark, small_dir, tmp_path):
     assert ingest.page_creates(spark, root).count() == feed.decode_feed_messages(spark, small_dir).count()
 
 
+def test_events_and_keyed_tables_share_one_decoding(spark, small_dir, landed, tmp_path, monkeypatch):
+    session.prepare(spark)
+    decoded, decode = [], ingest.decode_batch
+    monkeypatch.setattr(ingest, "decode_batch", lambda messages: decoded.append(1) or decode(messages))
+    root, keyed_root = str(tmp_path / "events"), str(tmp_path / "keyed")
+    stored = streams.run_ingest_and_fan_out(spark, _stream_over(spark, landed, str(tmp_path / "inbox")), root, keyed_root)
+    assert len(decoded) == PARTS
+    batch = feed.decode_feed_messages(spark, small_dir)
+    assert _bag(stored.select(*batch.columns).collect()) == _bag(batch.collect())
+    assert _bag(ingest.quarantine(spark, root).select("partition", "offset", "value").collect()) == _bag(feed.feed_rejects(spark, small_dir).collect())
+    assert _bag(ingest.keyed_table_sizes(spark, keyed_root).collect()) == _bag(_duck(small_dir, "fan_out_keyed_tables"))
+
+
 def test_fan_out_resumes_and_replays(spark, small_dir, landed, tmp_path):
     session.prepare(spark)
     resumed, straight = _run_twice(spark, landed, tmp_path, streams.run_fan_out)
