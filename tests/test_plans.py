@@ -67,6 +67,12 @@ def test_users_of_every_refresh_are_added_up_in_many_tasks(spark, small_dir):
     assert f", {reports.RANK_TASKS}), REPARTITION_BY_NUM" in plan
 
 
+def test_stored_reports_rank_all_users_once(spark, small_dir):
+    events = feed.feed_events(spark, small_dir)
+    plan = _plan(reports.report_snapshots(spark, events, "2024-03-05 00:00:00", "2024-03-05 12:00:00"))
+    assert plan.count(f", {reports.RANK_TASKS}), REPARTITION_BY_NUM") == 1
+
+
 def test_sessions_are_never_broadcast(spark, small_dir):
     sessions = history.user_creation_sessions(spark, small_dir)
     sessions.collect()
