@@ -141,3 +141,48 @@ def test_widest_range_is_answered_from_the_days_with_events(spark, small_dir):
         assert _multiset(json.loads(got[i]["response"])["rows"]) == _multiset(expected), body
     assert len(json.loads(got[4]["response"])["rows"]) == len({e["user_id"] for e in rows})
     events.unpersist()
+
+
+def _shuffled_bytes(plan) -> int:
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_long_answers_are_not_shuffled(spark):
+    from pagestream.operators import requests as lookup_requests
+
+    # Made-up events: one busy user, and many users with one page each; some addresses need escapes.
+    start = dt.datetime(2024, 3, 5)
+    events = [
+        {
+            "domain": "a.example", "user_id": 7 if i % 2 else 1000 + i, "page_id": i, "user_name": f'Made "up" {i}',
+            "uri": f"https://a.example/wiki/{'x' * (i % 3)}{'!' if i % 5 else chr(34)}{i}", "partition": 0, "offset": i,
+            "dt": start + dt.timedelta(minutes=i), "arrived": start + dt.timedelta(minutes=i + 1),
+        }
+        for i in range(1000)
+    ]
+    bodies = [
+        {"query_number": 2, "params": {"user_id": "7"}},
+        {"query_number": 5, "params": {"start": "2024-03-05 01:00:00", "end": "2024-03-06 00:00:00"}},
+    ]
+    asked = [(i, start + dt.timedelta(minutes=5 * i), json.dumps(bodies[i % 2])) for i in range(400)]
+    columns = "domain STRING, user_id BIGINT, page_id BIGINT, user_name STRING, uri STRING, partition INT, offset BIGINT, dt TIMESTAMP, arrived TIMESTAMP"
+    answers = lookup_requests.answer_requests(
+        spark.createDataFrame(asked, "request_id BIGINT, sent_at TIMESTAMP, body STRING"),
+        spark.createDataFrame(events, columns),
+        spark.createDataFrame([], "as_of TIMESTAMP, rid INT, response STRING"),
+        "2024-03-05 00:00:00",
+        "2024-03-05 00:00:00",
+    )
+    got = {r["request_id"]: r["response"] for r in answers.collect()}
+    for i, at, body in asked:
+        n, params = brute.parse_request(body)
+        expected = brute.lookup_rows([e for e in events if e["arrived"] <= at], n, params)
+        rows = json.loads(got[i])["rows"]
+        assert rows == expected if n == 2 else _multiset(rows) == _multiset(expected), (i, body)
+    assert _shuffled_bytes(answers._jdf.queryExecution().executedPlan()) < sum(map(len, got.values())) / 4
